@@ -131,20 +131,24 @@ def run_batch(
     size: int = DEFAULT_BATCH_SIZE,
     start: int | None = None,
     quarantine_dir: str | None = None,
+    count_rows: bool = True,
 ) -> BatchResult:
     """Ingest one batch from the stored position (or ``start``) into ``store``.
 
     Does nothing at or past the end of the list. Otherwise writes the new
     catalog as a new snapshot, writes the batch's rejected responses to
-    ``quarantine_dir``, and then commits the next position with the row
-    counts before and after.
+    ``quarantine_dir``, and then commits the next position. With
+    ``count_rows`` the row counts before and after are measured and kept in
+    the commit log; a long loop of batches can skip that extra scan.
     """
     begin = store.stored_position() if start is None else start
     current = store.latest()
     before = store.read()
-    rows_before = int(current.info.get("rows", -1)) if current else 0
-    if rows_before < 0:
-        rows_before = _count(before)
+    rows_before = -1
+    if count_rows:
+        rows_before = int(current.info.get("rows", -1)) if current else 0
+        if rows_before < 0:
+            rows_before = _count(before)
     if begin >= total:
         return BatchResult(before, begin, begin, rows_before, rows_before, False)
     end = min(begin + size, total)
@@ -153,14 +157,12 @@ def run_batch(
     snapshot = store.write_snapshot(apply_batch(before, batch), run)
     if quarantine_dir is not None:
         batch.rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/run={run:010d}")
-    spark = before.sparkSession
-    rows_after = _count(spark.read.parquet(snapshot))
-    store.commit(
-        snapshot,
-        run,
-        end,
-        {"start": begin, "rows_before": rows_before, "rows": rows_after},
-    )
+    info = {"start": begin}
+    rows_after = -1
+    if count_rows:
+        rows_after = _count(before.sparkSession.read.parquet(snapshot))
+        info.update(rows_before=rows_before, rows=rows_after)
+    store.commit(snapshot, run, end, info)
     return BatchResult(store.read(), begin, end, rows_before, rows_after, True)
 
 
@@ -200,10 +202,17 @@ def ingest_all(
     """Run batches from the stored position until the list is consumed.
 
     Each batch commits its own snapshot and position, so a stopped loop
-    resumes where it left off.
+    resumes where it left off. Rejected responses of all remaining
+    positions are quarantined once, up front, since staging already found
+    them.
     """
+    begin = store.stored_position()
+    if quarantine_dir is not None and begin < total:
+        staged.between(begin, total).rejects.write.mode("overwrite").parquet(
+            f"{quarantine_dir}/from={begin:010d}"
+        )
     while store.stored_position() < total:
-        run_batch(store, staged, total, size, quarantine_dir=quarantine_dir)
+        run_batch(store, staged, total, size, count_rows=False)
     return store.read()
 
 
