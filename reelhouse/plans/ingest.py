@@ -48,32 +48,35 @@ class Staged:
 
 
 def stage_lookups(
-    title_requests: DataFrame, search_responses: DataFrame, rating_responses: DataFrame
+    title_requests: DataFrame | None, search_responses: DataFrame, rating_responses: DataFrame
 ) -> Staged:
     """Decode the attempt each list position should use, for both sources.
 
-    Only positions of ``title_requests`` take part. The restriction is a join
+    Only positions of ``title_requests`` take part (all positions when it is
+    None, for lists that arrive as files). The restriction is a join
     on ``pos`` after the attempt choice, which already partitions the
     responses by ``pos``, so only the narrow position list is shuffled.
     Rejected responses (failed, unreadable, hits without id or title) are
     split off before any deduplication by movie id.
     """
-    positions = title_requests.select("pos")
+    def restrict(df: DataFrame) -> DataFrame:
+        if title_requests is None:
+            return df
+        return df.join(title_requests.select("pos"), "pos", "left_semi")
+
     search = decode_search(choose_attempt(search_responses)).where(F.col("kind") == "hits")
     hits = (
-        search.join(positions, "pos", "left_semi")
+        restrict(search)
         .select("pos", *hit_fields(F.col("hit")))
         .where(F.col("tmdb_id").isNotNull() & F.col("title").isNotNull())
     )
     rating = decode_rating(choose_attempt(rating_responses))
     ratings = (
-        rating.join(positions, "pos", "left_semi")
+        restrict(rating)
         .where(F.col("parsed") & ~F.col("miss"))
         .select("pos", "title", *RATING_COLUMNS)
     )
-    rejects = reject_invalid_responses(search_responses, rating_responses).join(
-        positions, "pos", "left_semi"
-    )
+    rejects = restrict(reject_invalid_responses(search_responses, rating_responses))
     return Staged(hits, ratings, rejects)
 
 

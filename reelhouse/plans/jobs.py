@@ -479,3 +479,46 @@ def catalog_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     seeded.coalesce(1).write.mode("errorifexists").parquet(f"{root}/genres")
     genres = spark.read.schema(seeded.schema).parquet(f"{root}/genres")
     return report.publish_analyses(result.catalog, genres, f"{root}/published")
+
+
+# --------------------------------------------------------------- streaming
+
+
+def response_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both response tables as streams, keeping the attempt to use per position."""
+    from reelhouse.streaming.responses import land_responses
+
+    return land_responses(spark, data_dir, new_run_dir(spark, "landing"))
+
+
+def search_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog kept current by id from a stream of search responses."""
+    from reelhouse.streaming.responses import stream_search_upserts
+
+    return stream_search_upserts(
+        spark, data_dir, _t(spark, data_dir, "movies"), new_run_dir(spark, "search_stream")
+    )
+
+
+def rating_stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog kept current by title from a stream of rating responses."""
+    from reelhouse.streaming.responses import stream_rating_updates
+
+    return stream_rating_updates(
+        spark, data_dir, _t(spark, data_dir, "movies"), new_run_dir(spark, "rating_stream")
+    )
+
+
+def ingest_title_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title-list files ingested as a stream, one catalog batch per file."""
+    from reelhouse.streaming.title_files import ingest_title_files
+
+    root = new_run_dir(spark, "title_stream")
+    staged = ingest.materialize_staged(
+        ingest.stage_lookups(
+            None, _t(spark, data_dir, "search_responses"), _t(spark, data_dir, "rating_responses")
+        ),
+        f"{root}/staged",
+    )
+    store = ingest.open_store(spark, f"{root}/catalog", _t(spark, data_dir, "movies"))
+    return ingest_title_files(spark, data_dir, store, staged, f"{root}/stream")

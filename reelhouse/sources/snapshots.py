@@ -173,6 +173,14 @@ class CatalogStore:
         snapshot = self.write_snapshot(catalog, run)
         return self.commit(snapshot, run, next_pos, info)
 
+    def mark(self, tag: str) -> None:
+        """Record that the unit of work named ``tag`` is complete."""
+        write_text_once(self.spark, f"{self.root}/marks/{tag}", "")
+
+    def marked(self, tag: str) -> bool:
+        """Whether ``mark(tag)`` has happened."""
+        return path_exists(self.spark, f"{self.root}/marks/{tag}")
+
     def create(self, initial: DataFrame | None = None) -> Commit:
         """Create the catalog when the store is empty; otherwise leave it untouched.
 

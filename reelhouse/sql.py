@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("reelhouse.operators", "reelhouse.plans", "reelhouse.sources")
+SQL_PACKAGES = ("reelhouse.operators", "reelhouse.plans", "reelhouse.sources", "reelhouse.streaming")
 
 
 def reference_sql() -> dict[str, str]:
