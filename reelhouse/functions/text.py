@@ -4,6 +4,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -14,7 +15,7 @@ def form_encode(text: Column) -> Column:
     return F.url_encode(text)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form; Spark has no built-in for it, so it runs Arrow-batched."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
