@@ -377,12 +377,18 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
-def _ingest_inputs(spark: SparkSession, data_dir: str):
+def _ingest_inputs(spark: SparkSession, data_dir: str, root: str):
+    """The title list and its decoded lookups, written once under ``root``.
+
+    Materialising the staged rows means the JSON bodies are decoded once,
+    even though the merge reads the winning hits twice (for the anti-join
+    and for the new rows).
+    """
     requests = _t(spark, data_dir, "title_requests")
     staged = ingest.stage_lookups(
         requests, _t(spark, data_dir, "search_responses"), _t(spark, data_dir, "rating_responses")
     )
-    return requests, staged
+    return requests, ingest.materialize_staged(staged, f"{root}/staged")
 
 
 def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,8 +408,8 @@ def write_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_next_batch(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
     """One resumable batch from the stored position into a catalog store."""
-    requests, staged = _ingest_inputs(spark, data_dir)
     root = new_run_dir(spark, "catalog")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
     return ingest.run_batch(store, staged, total, size, quarantine_dir=f"{root}/quarantine").catalog
@@ -411,8 +417,8 @@ def ingest_next_batch(spark: SparkSession, data_dir: str, size: int = ingest.DEF
 
 def ingest_progress(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Row counts before and after the first batch, and the legacy remaining figure."""
-    requests, staged = _ingest_inputs(spark, data_dir)
     root = new_run_dir(spark, "catalog")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
     result = ingest.run_batch(store, staged, total, size, start=0, quarantine_dir=f"{root}/quarantine")
@@ -422,9 +428,8 @@ def ingest_progress(spark: SparkSession, data_dir: str, size: int = ingest.DEFAU
 
 def ingest_all_batches(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Batches from the stored position until the list is consumed."""
-    requests, staged = _ingest_inputs(spark, data_dir)
     root = new_run_dir(spark, "catalog")
-    staged = ingest.materialize_staged(staged, f"{root}/staged")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
     return ingest.ingest_all(store, staged, total, size, quarantine_dir=f"{root}/quarantine")
@@ -432,8 +437,8 @@ def ingest_all_batches(spark: SparkSession, data_dir: str, size: int = ingest.DE
 
 def backfill_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole list as one bulk batch."""
-    requests, staged = _ingest_inputs(spark, data_dir)
     root = new_run_dir(spark, "catalog")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     return ingest.backfill(store, staged, ingest.list_length(requests), quarantine_dir=f"{root}/quarantine")
 
@@ -448,8 +453,8 @@ def resume_after_failed_batch(
     never current. The rerun then starts again from ``start``; running the
     same batch once more changes nothing.
     """
-    requests, staged = _ingest_inputs(spark, data_dir)
     root = new_run_dir(spark, "catalog")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
     current = store.latest()
@@ -463,15 +468,15 @@ def resume_after_failed_batch(
 
 def row_count_cursor_runs(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Runs of the legacy row-count resume rule from an empty catalog."""
-    requests, staged = _ingest_inputs(spark, data_dir)
+    requests, staged = _ingest_inputs(spark, data_dir, new_run_dir(spark, "cursor_runs"))
     runs = ingest.row_count_cursor_runs(staged, ingest.list_length(requests), size)
     return spark.createDataFrame(runs, "run bigint, start bigint, rows_after bigint")
 
 
 def catalog_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the next batch, seed genres, then publish all analyses."""
-    requests, staged = _ingest_inputs(spark, data_dir)
     root = new_run_dir(spark, "refresh")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, f"{root}/catalog", _t(spark, data_dir, "movies"))
     result = ingest.run_batch(store, staged, ingest.list_length(requests),
                               quarantine_dir=f"{root}/quarantine")
