@@ -157,7 +157,7 @@ def run_batch(
     end = min(begin + size, total)
     batch = staged.between(begin, end)
     run = current.run + 1 if current else 0
-    snapshot = store.write_snapshot(apply_batch(before, batch), run)
+    snapshot = store.write_snapshot(apply_batch(before, batch), run, end)
     if quarantine_dir is not None:
         batch.rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/run={run:010d}")
     info = {"start": begin}

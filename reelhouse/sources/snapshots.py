@@ -151,9 +151,15 @@ class CatalogStore:
         df = self.spark.read.schema(CATALOG_SCHEMA).parquet(commit.snapshot)
         return df.select(*columns) if columns else df
 
-    def write_snapshot(self, catalog: DataFrame, run: int) -> str:
-        """Write ``catalog`` to a new, uncommitted snapshot folder; returns it."""
-        folder = f"{self.root}/snapshots/run={run:010d}-{uuid.uuid4().hex[:12]}"
+    def write_snapshot(self, catalog: DataFrame, run: int, next_pos: int | None = None) -> str:
+        """Write ``catalog`` to a new, uncommitted snapshot folder; returns it.
+
+        The folder is named for the run number and, when given, the next
+        list position; a random suffix keeps a retried write apart from the
+        folder a failed attempt left behind.
+        """
+        position = "" if next_pos is None else f"-next={next_pos}"
+        folder = f"{self.root}/snapshots/run={run:010d}{position}-{uuid.uuid4().hex[:12]}"
         catalog.write.mode("errorifexists").parquet(folder)
         return folder
 
@@ -170,7 +176,7 @@ class CatalogStore:
         """Write and commit a new snapshot as the next run."""
         current = self.latest()
         run = current.run + 1 if current else 0
-        snapshot = self.write_snapshot(catalog, run)
+        snapshot = self.write_snapshot(catalog, run, next_pos)
         return self.commit(snapshot, run, next_pos, info)
 
     def mark(self, tag: str) -> None:
