@@ -28,7 +28,7 @@ from reelhouse.operators.responses import (
     reject_invalid_responses,
 )
 from reelhouse.schemas import RATING_COLUMNS, SEARCH_COLUMNS
-from reelhouse.sources.snapshots import CatalogStore
+from reelhouse.sources.snapshots import CatalogStore, write_new
 
 DEFAULT_BATCH_SIZE = 25
 
@@ -159,7 +159,7 @@ def run_batch(
     run = current.run + 1 if current else 0
     snapshot = store.write_snapshot(apply_batch(before, batch), run, end)
     if quarantine_dir is not None:
-        batch.rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/run={run:010d}")
+        write_new(batch.rejects, quarantine_dir, f"run={run:010d}")
     info = {"start": begin}
     rows_after = -1
     if count_rows:
@@ -211,9 +211,7 @@ def ingest_all(
     """
     begin = store.stored_position()
     if quarantine_dir is not None and begin < total:
-        staged.between(begin, total).rejects.write.mode("overwrite").parquet(
-            f"{quarantine_dir}/from={begin:010d}"
-        )
+        write_new(staged.between(begin, total).rejects, quarantine_dir, f"from={begin:010d}")
     while store.stored_position() < total:
         run_batch(store, staged, total, size, count_rows=False)
     return store.read()

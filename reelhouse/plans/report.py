@@ -17,6 +17,8 @@ from reelhouse.operators.analytics import (
     releases_per_year,
 )
 from reelhouse.operators.audits import audit_missing_genres
+from reelhouse.schemas import REPORT_SCHEMA
+from reelhouse.sources.snapshots import SnapshotTable
 
 SECTIONS = ("avg_rating_by_genre", "avg_popularity_by_genre", "releases_per_year")
 
@@ -73,22 +75,28 @@ def year_chart_data(report: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Overwrite the report at ``path`` (never append) and read it back."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.schema(report.schema).parquet(path)
+    """Replace the report at ``path`` (never append) and read the current version.
+
+    Each write is a new snapshot of the report table; readers see only the
+    newest, so writing twice leaves one copy, and nothing is deleted.
+    """
+    table = SnapshotTable(report.sparkSession, path, REPORT_SCHEMA)
+    return table.replace(report.coalesce(1))
+
+
+def _replace(df: DataFrame, path: str) -> DataFrame:
+    return SnapshotTable(df.sparkSession, path, df.schema).replace(df)
 
 
 def publish_analyses(movies: DataFrame, genres: DataFrame, out_dir: str) -> DataFrame:
-    """Recompute the analyses and overwrite the report, chart tables and audit.
+    """Recompute the analyses and replace the report, chart tables and audit.
 
     Writes ``report``, ``rating_chart``, ``year_chart``, ``popularity_chart``
     and ``missing_genres`` under ``out_dir``; returns the written report.
     """
     report = write_report(results_report(movies, genres), f"{out_dir}/report")
-    rating_chart_data(report).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/rating_chart")
-    year_chart_data(report).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/year_chart")
-    popularity_chart_data(report).coalesce(1).write.mode("overwrite").parquet(
-        f"{out_dir}/popularity_chart"
-    )
-    audit_missing_genres(movies).write.mode("overwrite").parquet(f"{out_dir}/missing_genres")
+    _replace(rating_chart_data(report).coalesce(1), f"{out_dir}/rating_chart")
+    _replace(year_chart_data(report).coalesce(1), f"{out_dir}/year_chart")
+    _replace(popularity_chart_data(report).coalesce(1), f"{out_dir}/popularity_chart")
+    _replace(audit_missing_genres(movies), f"{out_dir}/missing_genres")
     return report

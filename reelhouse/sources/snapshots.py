@@ -112,12 +112,29 @@ class Commit:
     info: dict
 
 
-class CatalogStore:
-    """A catalog kept as snapshots under ``root`` with a commit log."""
+def write_new(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` to a new uniquely named folder under ``folder``; returns its path.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Nothing is ever overwritten: a retried write lands next to what a failed
+    attempt left behind.
+    """
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+class SnapshotTable:
+    """A table kept as immutable snapshots under ``root`` with a commit log.
+
+    Saving a new version replaces the table for every reader without
+    deleting the previous version, so "overwrite" never destroys data that
+    a concurrent reader may still be scanning.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema if schema is not None else CATALOG_SCHEMA
 
     @property
     def log_dir(self) -> str:
@@ -144,11 +161,11 @@ class CatalogStore:
         return self.latest() is not None
 
     def read(self, *columns: str) -> DataFrame:
-        """The current catalog with the declared schema, optionally pruned."""
+        """The current version with the declared schema, optionally pruned."""
         commit = self.latest()
         if commit is None:
-            raise FileNotFoundError(f"no committed catalog under {self.root}")
-        df = self.spark.read.schema(CATALOG_SCHEMA).parquet(commit.snapshot)
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        df = self.spark.read.schema(self.schema).parquet(commit.snapshot)
         return df.select(*columns) if columns else df
 
     def write_snapshot(self, catalog: DataFrame, run: int, next_pos: int | None = None) -> str:
@@ -196,5 +213,17 @@ class CatalogStore:
         current = self.latest()
         if current is not None:
             return current
-        rows = initial if initial is not None else self.spark.createDataFrame([], CATALOG_SCHEMA)
-        return self.save(rows.select(*CATALOG_SCHEMA.fieldNames()), 0)
+        rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
+        return self.save(rows.select(*self.schema.fieldNames()), 0)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the table's only visible content; returns the new version."""
+        self.save(df.select(*self.schema.fieldNames()), 0)
+        return self.read()
+
+
+class CatalogStore(SnapshotTable):
+    """The catalog: snapshots of the eleven catalog columns with a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, CATALOG_SCHEMA)

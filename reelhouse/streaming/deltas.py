@@ -1,11 +1,11 @@
 """Keyed "latest wins" state kept as append-only deltas of a streaming query.
 
 Each micro-batch reduces its rows to the best row per key and writes them to
-``<root>/batch=<id>``. Structured Streaming replays a failed micro-batch
-with the same id and the same rows, and the folder is overwritten, so a
-replay never duplicates anything. Because "best per key" is a maximum, the
-order in which rows arrive, redeliveries and restarts never change the
-reduced view. Reading reduces all deltas once more.
+a new folder ``<root>/batch=<id>-<token>``. Structured Streaming replays a
+failed micro-batch with the same rows; the replay writes a second folder
+with the same rows, which changes nothing, because "best per key" is a
+maximum. For the same reason arrival order, redeliveries and restarts never
+change the reduced view. Reading reduces all deltas once more.
 
 Each micro-batch therefore writes work proportional to its own size, never
 to the size of the accumulated state.
@@ -42,9 +42,9 @@ class DeltaState:
         self.schema = schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/batch={batch_id:012d}"
-        )
+        from reelhouse.sources.snapshots import write_new
+
+        write_new(rows.select(*self.schema.fieldNames()), self.root, f"batch={batch_id:012d}")
 
     def read(self) -> DataFrame:
         """All deltas written so far (empty when there are none)."""

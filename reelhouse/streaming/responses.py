@@ -23,6 +23,7 @@ from reelhouse.schemas import (
     SEARCH_COLUMNS,
     SEARCH_RESPONSES_SCHEMA,
 )
+from reelhouse.sources.snapshots import SnapshotTable
 from reelhouse.streaming.deltas import DeltaState, best_per_key, run_available
 
 LANDED_FIELDS = ["attempt", "fetched_at", "body", "error"]
@@ -69,8 +70,8 @@ def land_responses(
     """Land both response tables as streams; return the landed table.
 
     Each stream keeps its own checkpoint. The landed table, keyed by
-    (source, pos), is written to ``state_dir/landed`` once both streams have
-    caught up.
+    (source, pos), gets a new version under ``state_dir/landed`` once both
+    streams have caught up.
     """
     parts = []
     for source, table in (("search", "search_responses"), ("rating", "rating_responses")):
@@ -85,9 +86,7 @@ def land_responses(
         run_available(stream, handle, f"{state_dir}/checkpoints/{source}")
         parts.append(deltas.read())
     landed = landed_view(parts[0].unionByName(parts[1]))
-    path = f"{state_dir}/landed"
-    landed.write.mode("overwrite").parquet(path)
-    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return SnapshotTable(spark, f"{state_dir}/landed", LANDED_SCHEMA).replace(landed)
 
 
 HIT_SCHEMA = T.StructType(

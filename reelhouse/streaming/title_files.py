@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans.ingest import Staged, run_batch
 from reelhouse.schemas import TITLE_LISTS_SCHEMA
-from reelhouse.sources.snapshots import CatalogStore
+from reelhouse.sources.snapshots import CatalogStore, write_new
 from reelhouse.sources.title_files import with_parsed_titles
 from reelhouse.streaming.deltas import run_available
 
@@ -59,9 +59,11 @@ def ingest_title_files(
             "file_id", "file_name", "first_pos", "arrived_at", F.size("titles").alias("n"), "reject_reason"
         ).persist()
         try:
-            files.where(F.col("reject_reason").isNotNull()).select(
-                "file_id", "file_name", "reject_reason"
-            ).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id:012d}")
+            write_new(
+                files.where(F.col("reject_reason").isNotNull()).select("file_id", "file_name", "reject_reason"),
+                f"{state_dir}/quarantine",
+                f"batch={batch_id:012d}",
+            )
             # One small metadata row per accepted file of this micro-batch;
             # the bodies themselves never leave the executors.
             accepted = (
