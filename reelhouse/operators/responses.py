@@ -259,3 +259,20 @@ def failed_lookups_to_retry(
         )
 
     return one("search", search_responses).unionByName(one("rating", rating_responses))
+
+
+def lookup_retry_plan(
+    title_requests: DataFrame, search_responses: DataFrame, rating_responses: DataFrame
+) -> DataFrame:
+    """Per source, the distinct titles to fetch again, so a retry run sends each once.
+
+    Built on ``failed_lookups_to_retry``; positions without a title cannot
+    be looked up and are left out. ``positions`` counts the list positions
+    the answer will serve; ``first_pos`` is the earliest of them.
+    """
+    retry = failed_lookups_to_retry(title_requests, search_responses, rating_responses)
+    return (
+        retry.where(F.col("query_title").isNotNull())
+        .groupBy("source", "query_title")
+        .agg(F.count(F.lit(1)).alias("positions"), F.min("pos").alias("first_pos"))
+    )

@@ -192,6 +192,15 @@ def failed_lookups_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles to fetch again per source."""
+    return responses.lookup_retry_plan(
+        _t(spark, data_dir, "title_requests"),
+        _t(spark, data_dir, "search_responses"),
+        _t(spark, data_dir, "rating_responses"),
+    )
+
+
 def _raw_rating_values(spark: SparkSession, data_dir: str, key: str, raw: str) -> DataFrame:
     rows = (
         _t(spark, data_dir, "rating_responses")
