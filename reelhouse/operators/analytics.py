@@ -3,7 +3,7 @@
 A movie lists its genres as an array. Instead of building a movie-genre
 bridge table and joining it back to the catalog, the measure is carried
 through ``explode``; that is equivalent because ``tmdb_id`` is unique. The
-small genre dimension is broadcast after a size check, and every group-by
+small genre dimension is broadcast when its size allows, and every group-by
 aggregates partially before its shuffle, so a genre holding a third of all
 pairs costs one row per map task in the exchange.
 """
@@ -14,21 +14,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import exact_mean_key, exact_measure, half_up_mean
 from reelhouse.functions.text import extract_year
 
-# A genre dimension larger than this is joined with a shuffle instead of
-# being broadcast to every task.
-MAX_BROADCAST_GENRES = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for any
-    input size; a larger table is returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def explode_genres(movies: DataFrame, *carry: str) -> DataFrame:
     """One ``(tmdb_id, genre_id, *carry)`` row per element of ``genre_ids``.
@@ -42,8 +27,14 @@ def explode_genres(movies: DataFrame, *carry: str) -> DataFrame:
 
 
 def named_genres(genres: DataFrame) -> DataFrame:
-    """The dimension ready for joining: ``genre_id``, ``genre_name``, size-checked."""
-    return broadcast_if_small(genres.select("genre_id", "genre_name"), MAX_BROADCAST_GENRES)
+    """The dimension ready for joining: ``genre_id`` and ``genre_name``.
+
+    No broadcast hint: the planner broadcasts the dimension only when its
+    size estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution checks the real size again at run time. A dimension
+    that grew past the threshold is joined by shuffle instead.
+    """
+    return genres.select("genre_id", "genre_name")
 
 
 def join_genre_names(pairs: DataFrame, genres: DataFrame) -> DataFrame:
@@ -138,13 +129,23 @@ def genre_summary(movies: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def releases_per_year_by_genre(movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """Movies per (genre name, year); a movie counts once per distinct genre name."""
-    dated = dated_movies(movies).select("tmdb_id", "year")
-    pairs = explode_genres(movies.join(dated, "tmdb_id", "left_semi"))
+    """Movies per (genre name, year); a movie counts once per distinct genre name.
+
+    The year travels through ``explode`` with the genre ids, so no join back
+    to the catalog is needed; the distinct (movie, year, name) step removes
+    repeated ids and ids sharing a name before counting.
+    """
+    year = extract_year(F.col("release_date"))
+    dated = (
+        movies.where(F.col("release_date") != "")
+        .select("tmdb_id", "genre_ids", year.alias("year"))
+        .where(F.col("year") != "")
+    )
+    pairs = explode_genres(dated, "year")
     named = join_genre_names(pairs, genres).where(F.col("genre_name").isNotNull())
-    movie_genres = named.select("tmdb_id", "genre_name").distinct()
     return (
-        movie_genres.join(dated, "tmdb_id")
+        named.select("tmdb_id", "year", "genre_name")
+        .distinct()
         .groupBy("genre_name", "year")
         .agg(F.count(F.lit(1)).alias("releases"))
     )

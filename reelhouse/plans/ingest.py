@@ -81,22 +81,42 @@ def stage_lookups(
 
 
 def materialize_staged(staged: Staged, folder: str) -> Staged:
-    """Write staged rows sorted by ``pos`` and read them back.
+    """Write staged rows sorted by ``pos`` within each file and read them back.
 
-    Sorting by range gives each file a narrow ``pos`` range, so a batch's
-    range filter reads only the row groups it needs. It also cuts the
-    lineage: later batches never re-decode JSON.
+    This cuts the lineage, so later batches never decode JSON again, and
+    the sorted files give tight ``pos`` statistics per row group, which the
+    batches' range filters use to skip data. A plain write, not a range
+    repartition: range partitioning would sample its input first and so
+    decode every body twice.
     """
     spark = staged.hits.sparkSession
     out = {}
     for name in ("hits", "ratings", "rejects"):
         df = getattr(staged, name)
         path = f"{folder}/{name}"
-        df.repartitionByRange("pos").sortWithinPartitions("pos").write.mode("errorifexists").parquet(path)
+        df.sortWithinPartitions("pos").write.mode("errorifexists").parquet(path)
         out[name] = spark.read.schema(df.schema).parquet(path)
     return Staged(**out)
 
 
+def stage_range(
+    title_requests: DataFrame,
+    search_responses: DataFrame,
+    rating_responses: DataFrame,
+    start: int,
+    size: int,
+) -> Staged:
+    """Staged lookups of positions ``start .. start + size - 1`` only.
+
+    The range filter reaches all three parquet scans, so a small batch
+    decodes only its own responses.
+    """
+    in_range = (F.col("pos") >= F.lit(start)) & (F.col("pos") < F.lit(start + size))
+    return stage_lookups(
+        title_requests.where(in_range), search_responses.where(in_range), rating_responses.where(in_range)
+    )
+
+
 def apply_batch(movies: DataFrame, staged: Staged) -> DataFrame:
     """The catalog after one batch: all search upserts, then all rating updates."""
     return enrich_by_title(upsert_movies(movies, staged.hits), staged.ratings)

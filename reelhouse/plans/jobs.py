@@ -386,17 +386,22 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
-def _ingest_inputs(spark: SparkSession, data_dir: str, root: str):
-    """The title list and its decoded lookups, written once under ``root``.
-
-    Materialising the staged rows means the JSON bodies are decoded once,
-    even though the merge reads the winning hits twice (for the anti-join
-    and for the new rows).
+def _ingest_inputs(spark: SparkSession, data_dir: str, root: str, start: int | None = None,
+                   size: int = ingest.DEFAULT_BATCH_SIZE):
+    """The title list and its decoded lookups.
+
+    With ``start`` only that batch's positions are staged; the range filter
+    reaches the scans, so a small batch reads and decodes only its own rows.
+    Without it every position is staged and written once under ``root``, so
+    the JSON bodies are decoded once even though the merge reads the winning
+    hits twice (for the anti-join and for the new rows).
     """
     requests = _t(spark, data_dir, "title_requests")
-    staged = ingest.stage_lookups(
-        requests, _t(spark, data_dir, "search_responses"), _t(spark, data_dir, "rating_responses")
-    )
+    search = _t(spark, data_dir, "search_responses")
+    rating = _t(spark, data_dir, "rating_responses")
+    if start is not None:
+        return requests, ingest.stage_range(requests, search, rating, start, size)
+    staged = ingest.stage_lookups(requests, search, rating)
     return requests, ingest.materialize_staged(staged, f"{root}/staged")
 
 
@@ -418,8 +423,8 @@ def write_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_next_batch(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
     """One resumable batch from the stored position into a catalog store."""
     root = new_run_dir(spark, "catalog")
-    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
+    requests, staged = _ingest_inputs(spark, data_dir, root, start=store.stored_position(), size=size)
     total = ingest.list_length(requests)
     return ingest.run_batch(store, staged, total, size, quarantine_dir=f"{root}/quarantine").catalog
 
@@ -427,7 +432,7 @@ def ingest_next_batch(spark: SparkSession, data_dir: str, size: int = ingest.DEF
 def ingest_progress(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Row counts before and after the first batch, and the legacy remaining figure."""
     root = new_run_dir(spark, "catalog")
-    requests, staged = _ingest_inputs(spark, data_dir, root)
+    requests, staged = _ingest_inputs(spark, data_dir, root, start=0, size=size)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
     result = ingest.run_batch(store, staged, total, size, start=0, quarantine_dir=f"{root}/quarantine")
@@ -463,7 +468,7 @@ def resume_after_failed_batch(
     same batch once more changes nothing.
     """
     root = new_run_dir(spark, "catalog")
-    requests, staged = _ingest_inputs(spark, data_dir, root)
+    requests, staged = _ingest_inputs(spark, data_dir, root, start=start, size=size)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
     current = store.latest()
@@ -485,8 +490,8 @@ def row_count_cursor_runs(spark: SparkSession, data_dir: str, size: int = ingest
 def catalog_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the next batch, seed genres, then publish all analyses."""
     root = new_run_dir(spark, "refresh")
-    requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, f"{root}/catalog", _t(spark, data_dir, "movies"))
+    requests, staged = _ingest_inputs(spark, data_dir, root, start=store.stored_position())
     result = ingest.run_batch(store, staged, ingest.list_length(requests),
                               quarantine_dir=f"{root}/quarantine")
     seeded = merge.seed_genres(_t(spark, data_dir, "genres"))
