@@ -130,18 +130,27 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- responses
 
 
+def _land_raw(spark: SparkSession, staged: DataFrame, job: str) -> DataFrame:
+    """Write the chosen raw responses, unparsed, and read them back."""
+    path = f"{new_run_dir(spark, job)}/raw"
+    staged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
+
+
 def stage_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every list position with its chosen raw search response."""
-    return responses.stage_responses(
+    """Every list position with its chosen raw search response, saved before parsing."""
+    staged = responses.stage_responses(
         _t(spark, data_dir, "title_requests"), _t(spark, data_dir, "search_responses")
     )
+    return _land_raw(spark, staged, "search_staging")
 
 
 def stage_rating_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every list position with its chosen raw rating response."""
-    return responses.stage_responses(
+    """Every list position with its chosen raw rating response, saved before parsing."""
+    staged = responses.stage_responses(
         _t(spark, data_dir, "title_requests"), _t(spark, data_dir, "rating_responses")
     )
+    return _land_raw(spark, staged, "rating_staging")
 
 
 def classify_search_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
