@@ -550,3 +550,24 @@ def ingest_title_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store = ingest.open_store(spark, f"{root}/catalog", _t(spark, data_dir, "movies"))
     return ingest_title_files(spark, data_dir, store, staged, f"{root}/stream")
+
+
+# ------------------------------------------------------------ chart tables
+
+
+def rating_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows behind the rating heat map: rank, genre and its mean rating."""
+    movies, genres = _t(spark, data_dir, "movies"), _t(spark, data_dir, "genres")
+    return report.rating_chart_data(report.results_report(movies, genres))
+
+
+def popularity_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows behind the popularity heat map: rank, genre and its mean popularity."""
+    movies, genres = _t(spark, data_dir, "movies"), _t(spark, data_dir, "genres")
+    return report.popularity_chart_data(report.results_report(movies, genres))
+
+
+def year_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows behind the releases bar chart: numeric year and its number of movies."""
+    movies, genres = _t(spark, data_dir, "movies"), _t(spark, data_dir, "genres")
+    return report.year_chart_data(report.results_report(movies, genres))
