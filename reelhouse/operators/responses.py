@@ -140,7 +140,8 @@ def rating_hits(rating_responses: DataFrame) -> DataFrame:
     )
 
 
-def _search_outcome() -> Column:
+def search_outcome() -> Column:
+    """Outcome of a decoded search row: fetch_failed, not_json, no_results, missing_id, missing_title or hit."""
     hit = F.col("hit")
     return (
         F.when(F.col("kind") == "failed", F.lit("fetch_failed"))
@@ -152,7 +153,8 @@ def _search_outcome() -> Column:
     )
 
 
-def _rating_outcome() -> Column:
+def rating_outcome() -> Column:
+    """Outcome of a decoded rating row: fetch_failed, not_json, miss or found."""
     return (
         F.when(F.col("error").isNotNull(), F.lit("fetch_failed"))
         .when(~F.col("parsed"), F.lit("not_json"))
@@ -164,10 +166,10 @@ def _rating_outcome() -> Column:
 def response_outcomes(search_responses: DataFrame, rating_responses: DataFrame) -> DataFrame:
     """Exactly one outcome per (source, pos) from its chosen attempt."""
     search = decode_search(choose_attempt(search_responses, usable_only=False)).select(
-        F.lit("search").alias("source"), "pos", "query_title", _search_outcome().alias("outcome")
+        F.lit("search").alias("source"), "pos", "query_title", search_outcome().alias("outcome")
     )
     rating = decode_rating(choose_attempt(rating_responses, usable_only=False)).select(
-        F.lit("rating").alias("source"), "pos", "query_title", _rating_outcome().alias("outcome")
+        F.lit("rating").alias("source"), "pos", "query_title", rating_outcome().alias("outcome")
     )
     return search.unionByName(rating)
 

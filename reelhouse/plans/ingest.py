@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.merge import enrich_by_title, upsert_movies
 from reelhouse.operators.responses import (
+    REJECT_OUTCOMES,
     choose_attempt,
     decode_rating,
     decode_search,
     hit_fields,
-    reject_invalid_responses,
+    rating_outcome,
+    search_outcome,
 )
 from reelhouse.schemas import RATING_COLUMNS, SEARCH_COLUMNS
 from reelhouse.sources.snapshots import CatalogStore, write_new
@@ -35,16 +37,42 @@ DEFAULT_BATCH_SIZE = 25
 
 @dataclass
 class Staged:
-    """Decoded lookups of a set of positions, ready to merge."""
+    """Decoded lookups of a set of positions, one narrow row per position and source.
 
-    hits: DataFrame  # pos, tmdb_id, search columns; id and title present
-    ratings: DataFrame  # pos, title, rating columns; misses and unreadable bodies removed
-    rejects: DataFrame  # source, pos, query_title, reject_reason
+    ``search`` holds ``pos``, ``query_title``, ``outcome`` and the typed hit
+    fields; ``rating`` holds ``pos``, ``query_title``, ``outcome`` and the
+    typed rating fields. Each source is decoded once; hits, ratings and
+    rejects are filters on these rows.
+    """
+
+    search: DataFrame
+    rating: DataFrame
 
     def between(self, start: int, end: int) -> "Staged":
         """The positions ``start <= pos < end``."""
         in_range = (F.col("pos") >= F.lit(start)) & (F.col("pos") < F.lit(end))
-        return Staged(self.hits.where(in_range), self.ratings.where(in_range), self.rejects.where(in_range))
+        return Staged(self.search.where(in_range), self.rating.where(in_range))
+
+    @property
+    def hits(self) -> DataFrame:
+        """Valid first hits: ``pos``, ``tmdb_id`` and the search columns."""
+        return self.search.where(F.col("outcome") == "hit").select("pos", "tmdb_id", *SEARCH_COLUMNS)
+
+    @property
+    def ratings(self) -> DataFrame:
+        """Usable ratings: ``pos``, returned ``title`` and the rating columns."""
+        return self.rating.where(F.col("outcome") == "found").select("pos", "title", *RATING_COLUMNS)
+
+    @property
+    def rejects(self) -> DataFrame:
+        """Responses that cannot enter the catalog, with their reason."""
+
+        def rejected(df: DataFrame, source: str) -> DataFrame:
+            return df.where(F.col("outcome").isin(*REJECT_OUTCOMES)).select(
+                F.lit(source).alias("source"), "pos", "query_title", F.col("outcome").alias("reject_reason")
+            )
+
+        return rejected(self.search, "search").unionByName(rejected(self.rating, "rating"))
 
 
 def stage_lookups(
@@ -53,35 +81,29 @@ def stage_lookups(
     """Decode the attempt each list position should use, for both sources.
 
     Only positions of ``title_requests`` take part (all positions when it is
-    None, for lists that arrive as files). The restriction is a join
-    on ``pos`` after the attempt choice, which already partitions the
-    responses by ``pos``, so only the narrow position list is shuffled.
-    Rejected responses (failed, unreadable, hits without id or title) are
-    split off before any deduplication by movie id.
+    None, for lists that arrive as files). The restriction is a join on
+    ``pos`` after the attempt choice, which already partitions the responses
+    by ``pos``, so only the narrow position list is shuffled. Each body is
+    decoded once; rejected responses (failed, unreadable, hits without id or
+    title) are told apart by ``outcome`` before any deduplication by movie id.
     """
+
     def restrict(df: DataFrame) -> DataFrame:
         if title_requests is None:
             return df
         return df.join(title_requests.select("pos"), "pos", "left_semi")
 
-    search = decode_search(choose_attempt(search_responses)).where(F.col("kind") == "hits")
-    hits = (
-        restrict(search)
-        .select("pos", *hit_fields(F.col("hit")))
-        .where(F.col("tmdb_id").isNotNull() & F.col("title").isNotNull())
+    search = restrict(decode_search(choose_attempt(search_responses, usable_only=False))).select(
+        "pos", "query_title", search_outcome().alias("outcome"), *hit_fields(F.col("hit"))
     )
-    rating = decode_rating(choose_attempt(rating_responses))
-    ratings = (
-        restrict(rating)
-        .where(F.col("parsed") & ~F.col("miss"))
-        .select("pos", "title", *RATING_COLUMNS)
+    rating = restrict(decode_rating(choose_attempt(rating_responses, usable_only=False))).select(
+        "pos", "query_title", rating_outcome().alias("outcome"), "title", *RATING_COLUMNS
     )
-    rejects = restrict(reject_invalid_responses(search_responses, rating_responses))
-    return Staged(hits, ratings, rejects)
+    return Staged(search, rating)
 
 
 def materialize_staged(staged: Staged, folder: str) -> Staged:
-    """Write staged rows sorted by ``pos`` within each file and read them back.
+    """Write the decoded rows, sorted by ``pos`` within each file, and read them back.
 
     This cuts the lineage, so later batches never decode JSON again, and
     the sorted files give tight ``pos`` statistics per row group, which the
@@ -89,9 +111,9 @@ def materialize_staged(staged: Staged, folder: str) -> Staged:
     repartition: range partitioning would sample its input first and so
     decode every body twice.
     """
-    spark = staged.hits.sparkSession
+    spark = staged.search.sparkSession
     out = {}
-    for name in ("hits", "ratings", "rejects"):
+    for name in ("search", "rating"):
         df = getattr(staged, name)
         path = f"{folder}/{name}"
         df.sortWithinPartitions("pos").write.mode("errorifexists").parquet(path)
@@ -299,11 +321,11 @@ def row_count_cursor_runs(staged: Staged, total: int, size: int = DEFAULT_BATCH_
     return runs
 
 
-def snapshot_diff(movies: DataFrame, staged: Staged) -> DataFrame:
-    """Classify each id the batch touches as inserted, replaced or unchanged."""
+def snapshot_diff(movies: DataFrame, hits: DataFrame) -> DataFrame:
+    """Classify each id the batch's valid first ``hits`` touch as inserted, replaced or unchanged."""
     from reelhouse.operators.merge import winning_hits
 
-    new = winning_hits(staged.hits)
+    new = winning_hits(hits)
     old = movies.select(
         "tmdb_id",
         *[F.col(c).alias(f"_old_{c}") for c in SEARCH_COLUMNS + RATING_COLUMNS],

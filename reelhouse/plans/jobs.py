@@ -389,7 +389,7 @@ def seed_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted, replaced or unchanged, per id the search batch touches."""
     hits = responses.valid_search_hits(_t(spark, data_dir, "search_responses"))
-    return ingest.snapshot_diff(_t(spark, data_dir, "movies"), ingest.Staged(hits, None, None))
+    return ingest.snapshot_diff(_t(spark, data_dir, "movies"), hits)
 
 
 # ------------------------------------------------------------------ ingest
