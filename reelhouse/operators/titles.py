@@ -47,17 +47,16 @@ def normalized_title_groups(title_requests: DataFrame) -> DataFrame:
     """Titles that differ only by case, spacing or Unicode form, grouped.
 
     Positions are first counted per exact title (partial aggregation absorbs
-    a title held by a large share of the list), then the distinct titles are
-    normalised and regrouped.
+    a title held by a large share of the list), then each distinct title is
+    normalised once, on the already aggregated rows, and regrouped.
     """
     per_title = (
         title_requests.where(F.col("query_title").isNotNull())
         .groupBy("query_title")
         .agg(F.count(F.lit(1)).alias("_positions"))
     )
-    norm = normalized_lookup(per_title, "query_title")
     return (
-        per_title.join(norm, per_title["query_title"] == norm["raw"])
+        per_title.select("_positions", fold_case_and_space(nfc(F.col("query_title"))).alias("norm"))
         .where(F.col("norm") != "")
         .groupBy(F.col("norm").alias("norm_title"))
         .agg(
