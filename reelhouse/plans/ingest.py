@@ -243,19 +243,39 @@ def ingest_all(
     total: int,
     size: int = DEFAULT_BATCH_SIZE,
     quarantine_dir: str | None = None,
+    batches_per_commit: int = 1,
 ) -> DataFrame:
     """Run batches from the stored position until the list is consumed.
 
-    Each batch commits its own snapshot and position, so a stopped loop
-    resumes where it left off. Rejected responses of all remaining
-    positions are quarantined once, up front, since staging already found
-    them.
+    Batches of ``size`` positions apply in list order. Every
+    ``batches_per_commit`` batches the catalog is written as a new snapshot
+    and the next position is committed, so a stopped loop resumes at the
+    last commit. With more than one batch per commit, the batches of a
+    commit are applied in one pass by ``sequential_batches_closed_form``,
+    which gives exactly the rows of applying them one by one; only the
+    number of full catalog rewrites changes (one per commit instead of one
+    per batch). Rejected responses of all remaining positions are
+    quarantined once, up front, since staging already found them.
     """
+    if batches_per_commit < 1:
+        raise ValueError("batches_per_commit must be at least 1")
     begin = store.stored_position()
     if quarantine_dir is not None and begin < total:
         write_new(staged.between(begin, total).rejects, quarantine_dir, f"from={begin:010d}")
-    while store.stored_position() < total:
-        run_batch(store, staged, total, size, count_rows=False)
+    span = size * batches_per_commit
+    while True:
+        start = store.stored_position()
+        if start >= total:
+            break
+        if batches_per_commit == 1:
+            run_batch(store, staged, total, size, count_rows=False)
+            continue
+        end = min(start + span, total)
+        current = store.latest()
+        run = current.run + 1 if current else 0
+        catalog = sequential_batches_closed_form(store.read(), staged.between(start, end), size, origin=start)
+        snapshot = store.write_snapshot(catalog, run, end)
+        store.commit(snapshot, run, end, {"start": start, "batches": -(-(end - start) // size)})
     return store.read()
 
 
@@ -264,16 +284,18 @@ def backfill(store: CatalogStore, staged: Staged, total: int, quarantine_dir: st
     return run_batch(store, staged, total, size=max(total, 1), start=0, quarantine_dir=quarantine_dir).catalog
 
 
-def sequential_batches_closed_form(movies: DataFrame, staged: Staged, size: int) -> DataFrame:
-    """The catalog after all batches of ``size``, computed in one pass.
+def sequential_batches_closed_form(
+    movies: DataFrame, staged: Staged, size: int, origin: int = 0
+) -> DataFrame:
+    """The catalog after all batches of ``size`` counted from position ``origin``, in one pass.
 
     Batches run in order, so for each id only its last hit matters, and for
     each title only its last rating. That rating applies to a movie unless
-    the movie's last hit came in a later batch, which reset it. Used to
-    check the batch loop, and as a fast path when intermediate snapshots are
-    not needed.
+    the movie's last hit came in a later batch, which reset it. ``staged``
+    should hold only positions from ``origin`` on. Used to check the batch
+    loop, and by ``ingest_all`` to apply several batches per commit.
     """
-    batch_of = F.floor(F.col("pos") / F.lit(size))
+    batch_of = F.floor((F.col("pos") - F.lit(origin)) / F.lit(size))
     hits = staged.hits.withColumn("_batch", batch_of)
     last_hit = hits.groupBy("tmdb_id").agg(
         F.max_by(F.struct("_batch", *SEARCH_COLUMNS), "pos").alias("_h")

@@ -449,13 +449,31 @@ def ingest_progress(spark: SparkSession, data_dir: str, size: int = ingest.DEFAU
     return ingest.progress_frame(spark, result, titles_count)
 
 
-def ingest_all_batches(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Batches from the stored position until the list is consumed."""
+# Batches applied per committed catalog snapshot in the full-list loop: one
+# snapshot per 1000 list positions at the default batch size of 25.
+BATCHES_PER_COMMIT = 40
+
+
+def ingest_all_batches(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = ingest.DEFAULT_BATCH_SIZE,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
+) -> DataFrame:
+    """Batches from the stored position until the list is consumed.
+
+    Every batch keeps its own boundaries (a rating is reset by a hit of a
+    later batch), but the catalog is rewritten once per ``batches_per_commit``
+    batches rather than once per batch; ``batches_per_commit=1`` commits
+    every batch.
+    """
     root = new_run_dir(spark, "catalog")
     requests, staged = _ingest_inputs(spark, data_dir, root)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
     total = ingest.list_length(requests)
-    return ingest.ingest_all(store, staged, total, size, quarantine_dir=f"{root}/quarantine")
+    return ingest.ingest_all(
+        store, staged, total, size, quarantine_dir=f"{root}/quarantine", batches_per_commit=batches_per_commit
+    )
 
 
 def backfill_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

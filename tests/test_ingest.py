@@ -31,6 +31,30 @@ def test_batch_loop_equals_closed_form(spark, scratch, inputs, size):
     assert looped.select("tmdb_id").distinct().count() == looped.count()
 
 
+@pytest.mark.parametrize("per_commit", [3, 40])
+def test_grouped_commits_equal_batch_by_batch(spark, scratch, inputs, per_commit):
+    requests, staged, movies, total = inputs
+    staged = ingest.materialize_staged(staged, f"{scratch}/staged")
+    one_by_one = ingest.ingest_all(ingest.open_store(spark, f"{scratch}/single", movies), staged, total, 25)
+    store = ingest.open_store(spark, f"{scratch}/grouped", movies)
+    grouped = ingest.ingest_all(store, staged, total, 25, batches_per_commit=per_commit)
+    assert rows_of(grouped) == rows_of(one_by_one)
+    assert store.stored_position() == total
+    assert store.latest().run == -(-total // (25 * per_commit))
+
+
+def test_grouped_commits_resume_off_batch_grid(spark, scratch, inputs):
+    # A store that stopped at position 30 resumes with batches 30..54, 55..79, ...
+    requests, staged, movies, total = inputs
+    single = ingest.open_store(spark, f"{scratch}/single", movies)
+    grouped = ingest.open_store(spark, f"{scratch}/grouped", movies)
+    for store in (single, grouped):
+        ingest.run_batch(store, staged, total, 30)
+    one_by_one = ingest.ingest_all(single, staged, total, 25)
+    in_groups = ingest.ingest_all(grouped, staged, total, 25, batches_per_commit=4)
+    assert rows_of(in_groups) == rows_of(one_by_one)
+
+
 def test_loop_resumes_from_stored_position(spark, scratch, inputs):
     requests, staged, movies, total = inputs
     store = ingest.open_store(spark, f"{scratch}/catalog", movies)
