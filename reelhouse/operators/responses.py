@@ -3,11 +3,11 @@
 Each source has one row per fetch attempt (``pos``, ``attempt``,
 ``fetched_at``, ``body``, ``error``). Retries and redelivered copies are
 collapsed per position first; bodies are decoded with explicit schemas.
-All choices are per ``pos``, which is near-unique, so windows partitioned
-by ``pos`` never concentrate a hot key in one task.
+All choices are per ``pos`` and are made by aggregation, so copies of one
+position are folded map-side before they reach a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.json import is_json, is_json_object, json_keys
@@ -17,32 +17,51 @@ from reelhouse.schemas import RATING_BODY_SCHEMA, SEARCH_BODY_SCHEMA
 RESPONSE_COLUMNS = ["pos", "query_title", "attempt", "fetched_at", "body", "error"]
 
 
-def _attempt_order() -> list[Column]:
-    """Preferred attempt first: error-free, then highest attempt, then latest fetch."""
-    return [
-        F.col("error").isNull().desc(),
-        F.col("attempt").desc_nulls_last(),
-        F.col("fetched_at").desc_nulls_last(),
-    ]
+def _attempt_rank() -> Column:
+    """Orders a position's attempts: the greatest is the one to use.
+
+    Error-free beats failed, then the highest attempt, then the latest fetch;
+    a NULL attempt or fetch time ranks below any value. The remaining columns
+    only break exact ties, so the choice is deterministic.
+    """
+    return F.struct(
+        F.col("error").isNull().alias("ok"),
+        F.col("attempt").alias("attempt_rank"),
+        F.col("fetched_at").alias("fetched_rank"),
+        F.struct(*RESPONSE_COLUMNS).alias("row"),
+    )
 
 
-def choose_attempt(responses: DataFrame, usable_only: bool = True, count_attempts: bool = False) -> DataFrame:
+def choose_attempt(
+    responses: DataFrame,
+    usable_only: bool = True,
+    count_attempts: bool = False,
+    count_rows: bool = False,
+) -> DataFrame:
     """One row per ``pos``: its latest error-free attempt.
 
     With ``usable_only=False`` a position whose attempts all failed keeps its
     latest failed attempt. ``count_attempts`` adds ``attempts``, the number of
-    distinct attempt numbers seen. Identical redelivered rows count once.
+    distinct attempt numbers seen, so identical redelivered rows count once;
+    ``count_rows`` adds ``rows``, every saved row of the position.
+
+    The choice is a maximum in a ``groupBy``, not a window: partial
+    aggregation folds redelivered copies inside each map task, so a position
+    with a huge number of copies ships one row per task through the shuffle.
     """
     rows = responses.select(*RESPONSE_COLUMNS)
     if usable_only:
         rows = rows.where(F.col("error").isNull())
-    ranked = Window.partitionBy("pos").orderBy(*_attempt_order())
-    rows = rows.withColumn("_rank", F.row_number().over(ranked))
+    aggs = [F.max(_attempt_rank()).alias("_best")]
+    extra = []
     if count_attempts:
-        rows = rows.withColumn(
-            "attempts", F.size(F.collect_set("attempt").over(Window.partitionBy("pos")))
-        )
-    return rows.where(F.col("_rank") == 1).drop("_rank")
+        aggs.append(F.count_distinct("attempt").alias("attempts"))
+        extra.append("attempts")
+    if count_rows:
+        aggs.append(F.count(F.lit(1)).alias("rows"))
+        extra.append("rows")
+    best = rows.groupBy("pos").agg(*aggs)
+    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in RESPONSE_COLUMNS], *extra)
 
 
 def decode_search(chosen: DataFrame) -> DataFrame:
@@ -216,16 +235,15 @@ def dedupe_response_attempts(search_responses: DataFrame, rating_responses: Data
     """Per (source, pos): the attempt to use, and how many redelivered copies there were."""
 
     def one(source: str, responses: DataFrame) -> DataFrame:
-        chosen = choose_attempt(responses, usable_only=False, count_attempts=True)
-        rows = responses.groupBy("pos").agg(F.count(F.lit(1)).alias("_rows"))
-        return chosen.join(rows, "pos").select(
+        chosen = choose_attempt(responses, usable_only=False, count_attempts=True, count_rows=True)
+        return chosen.select(
             F.lit(source).alias("source"),
             "pos",
             "attempt",
             "fetched_at",
             "body",
             "error",
-            (F.col("_rows") - F.col("attempts")).alias("duplicates"),
+            (F.col("rows") - F.col("attempts")).alias("duplicates"),
         )
 
     return one("search", search_responses).unionByName(one("rating", rating_responses))

@@ -215,3 +215,29 @@ def test_slice_titles_clips_at_the_end(spark):
     requests = spark.createDataFrame([(i, f"t{i}", "w", T0) for i in range(30)], TITLE_REQUESTS_SCHEMA)
     assert titles.slice_titles(requests, 25, 25).count() == 5
     assert titles.slice_titles(requests, 30, 25).count() == 0
+
+
+def test_chosen_attempt_matches_brute_force_with_many_copies(spark):
+    """One position holds most rows as redelivered copies; the choice and counts
+    must equal a plain Python pick over the distinct rows."""
+    rows = [(1, "a", 1, T0, 200, None, "timeout")] * 300  # hot position, copies of a failure
+    rows += [(1, "a", 2, T0 + datetime.timedelta(1), 200, search_body(), None)] * 200
+    rows += [(1, "a", None, T0 + datetime.timedelta(2), 200, "{}", None)]
+    rows += [(2, "b", 3, T0, 500, None, "boom"), (2, "b", 1, T0, 500, None, "late")]
+    rows += [(3, "c", None, None, 200, "[]", None), (3, "c", None, T0, 200, "{}", None)]
+    df = spark.createDataFrame(rows, SEARCH_RESPONSES_SCHEMA)
+    got = {
+        r["pos"]: (r["attempt"], r["body"], r["error"], r["duplicates"])
+        for r in responses.dedupe_response_attempts(df, df.limit(0)).collect()
+    }
+
+    def rank(r):
+        return (r[6] is None, r[2] is not None, r[2] or 0, r[3] is not None, r[3] or T0)
+
+    expected = {}
+    for pos in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == pos]
+        best = max(set(mine), key=rank)
+        attempts = len({r[2] for r in mine if r[2] is not None})
+        expected[pos] = (best[2], best[5], best[6], len(mine) - attempts)
+    assert got == expected
