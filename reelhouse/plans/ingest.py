@@ -289,29 +289,41 @@ def sequential_batches_closed_form(
 ) -> DataFrame:
     """The catalog after all batches of ``size`` counted from position ``origin``, in one pass.
 
-    Batches run in order, so for each id only its last hit matters, and for
-    each title only its last rating. That rating applies to a movie unless
-    the movie's last hit came in a later batch, which reset it. ``staged``
-    should hold only positions from ``origin`` on. Used to check the batch
-    loop, and by ``ingest_all`` to apply several batches per commit.
+    ``staged`` should hold only positions from ``origin`` on. Used to check
+    the batch loop, and by ``ingest_all`` to apply several batches per commit.
     """
     batch_of = F.floor((F.col("pos") - F.lit(origin)) / F.lit(size))
-    hits = staged.hits.withColumn("_batch", batch_of)
+    return apply_ordered_batches(
+        movies, staged.hits.withColumn("_batch", batch_of), staged.ratings.withColumn("_batch", batch_of)
+    )
+
+
+def apply_ordered_batches(movies: DataFrame, hits: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The catalog after a sequence of batches, applied in one pass.
+
+    ``hits`` and ``ratings`` carry ``_batch``, any orderable key of the batch
+    that applies the row (a greater key applies later; a row applied by
+    several batches carries the last). Inside a batch every search upsert
+    comes before every rating update, and a higher position wins. So for
+    each id only its last hit matters, and for each title only its last
+    rating. That rating applies to a movie unless the movie's last hit came
+    in a later batch, which reset it.
+    """
+    order = F.struct("_batch", "pos")
     last_hit = hits.groupBy("tmdb_id").agg(
-        F.max_by(F.struct("_batch", *SEARCH_COLUMNS), "pos").alias("_h")
+        F.max_by(F.struct("_batch", *SEARCH_COLUMNS), order).alias("_h")
     ).select("tmdb_id", "_h._batch", *[F.col(f"_h.{c}").alias(c) for c in SEARCH_COLUMNS])
-    rated = staged.ratings.where(F.col("title").isNotNull()).withColumn("_rbatch", batch_of)
-    last_rating = rated.groupBy("title").agg(
-        F.max_by(F.struct("_rbatch", *RATING_COLUMNS), "pos").alias("_r")
+    last_rating = ratings.where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.max_by(F.struct(F.col("_batch").alias("_rbatch"), *RATING_COLUMNS), order).alias("_r")
     ).select("title", "_r._rbatch", *[F.col(f"_r.{c}").alias(f"_new_{c}") for c in RATING_COLUMNS])
-    untouched = movies.join(last_hit.select("tmdb_id"), "tmdb_id", "left_anti").withColumn(
-        "_batch", F.lit(-1).cast("long")
-    )
+    untouched = movies.join(last_hit.select("tmdb_id"), "tmdb_id", "left_anti")
     replaced = last_hit.select(
         "tmdb_id", "_batch", *SEARCH_COLUMNS, *[F.lit(None).alias(c) for c in RATING_COLUMNS]
     )
     merged = untouched.unionByName(replaced, allowMissingColumns=True).join(last_rating, "title", "left")
-    applies = F.col("_rbatch").isNotNull() & (F.col("_rbatch") >= F.col("_batch"))
+    applies = F.col("_rbatch").isNotNull() & (
+        F.col("_batch").isNull() | (F.col("_rbatch") >= F.col("_batch"))
+    )
     out = merged.withColumns(
         {c: F.when(applies, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in RATING_COLUMNS}
     )

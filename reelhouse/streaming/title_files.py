@@ -3,7 +3,9 @@
 Files land in a folder as rows ``(file_id, file_name, arrived_at,
 first_pos, body)``. Each accepted file is one ingest batch over positions
 ``first_pos .. first_pos + n - 1``, applied in arrival order (ties by file
-id), because a later batch overwrites what an earlier one wrote.
+id), because a later batch overwrites what an earlier one wrote. The files
+of one micro-batch are applied together in one pass, so the catalog is
+rewritten once per micro-batch rather than once per file.
 
 Restart safety has three layers: the stream checkpoint records which input
 files were read; streaming ``dropDuplicates`` on ``file_id`` drops a
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans.ingest import Staged, run_batch
+from reelhouse.plans.ingest import Staged, apply_ordered_batches
 from reelhouse.schemas import TITLE_LISTS_SCHEMA
 from reelhouse.sources.snapshots import CatalogStore, write_new
 from reelhouse.sources.title_files import with_parsed_titles
@@ -38,6 +40,36 @@ def file_tag(file_id: int) -> str:
     return f"file={file_id}"
 
 
+def apply_files(store: CatalogStore, staged: Staged, files: list) -> None:
+    """Apply the batches of ``files`` (in the given order) and commit one snapshot.
+
+    Each file is the batch of positions ``first_pos .. first_pos + n - 1``.
+    A position carries the arrival key of the last file covering it, and
+    ``apply_ordered_batches`` gives the rows of running the files one by one
+    while rewriting the catalog once. The stored position becomes the end of
+    the last file, as after the last of those runs.
+    """
+    spark = store.spark
+    ranges = spark.createDataFrame(
+        [(i, row.first_pos, row.first_pos + row.n) for i, row in enumerate(files)],
+        "_batch long, first_pos long, end_pos long",
+    )
+    covered = ranges.select(
+        F.explode(F.sequence("first_pos", F.col("end_pos") - 1)).alias("pos"), "_batch"
+    ).groupBy("pos").agg(F.max("_batch").alias("_batch"))
+    low = min(row.first_pos for row in files)
+    high = max(row.first_pos + row.n for row in files)
+    window = staged.between(low, high)
+    hits = window.hits.join(covered, "pos")
+    ratings = window.ratings.join(covered, "pos")
+    current = store.latest()
+    run = current.run + 1 if current else 0
+    last = files[-1]
+    end = last.first_pos + last.n
+    snapshot = store.write_snapshot(apply_ordered_batches(store.read(), hits, ratings), run, end)
+    store.commit(snapshot, run, end, {"start": last.first_pos, "files": len(files)})
+
+
 def ingest_title_files(
     spark: SparkSession,
     folder: str,
@@ -68,20 +100,18 @@ def ingest_title_files(
             # the bodies themselves never leave the executors.
             accepted = (
                 files.where(F.col("reject_reason").isNull())
-                .select("file_id", "first_pos", "n")
+                .select("file_id", "first_pos", "arrived_at", "n")
                 .orderBy("arrived_at", "file_id")
                 .collect()
             )
         finally:
             files.unpersist()
-        for row in accepted:
-            tag = file_tag(row.file_id)
-            if store.marked(tag):
-                continue
-            if row.n > 0:
-                end = row.first_pos + row.n
-                run_batch(store, staged, end, size=row.n, start=row.first_pos, count_rows=False)
-            store.mark(tag)
+        pending = [row for row in accepted if not store.marked(file_tag(row.file_id))]
+        work = [row for row in pending if row.n > 0]
+        if work:
+            apply_files(store, staged, work)
+        for row in pending:
+            store.mark(file_tag(row.file_id))
 
     run_available(stream, handle, f"{state_dir}/checkpoint")
     return store.read()

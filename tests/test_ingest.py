@@ -131,3 +131,24 @@ def test_store_never_reads_an_uncommitted_snapshot(spark, scratch):
         store.commit(f"{scratch}/store/snapshots/missing", 1, 0)
     store.create(spark.range(3).selectExpr("id AS tmdb_id", "'t' AS title"))
     assert store.read().count() == 0
+
+
+def test_files_applied_together_equal_one_by_one(spark, scratch, inputs):
+    # File ranges arrive out of list order and overlap, as late or re-cut uploads would.
+    from collections import namedtuple
+
+    from reelhouse.streaming.title_files import apply_files
+
+    requests, staged, movies, total = inputs
+    staged = ingest.materialize_staged(staged, f"{scratch}/staged")
+    File = namedtuple("File", "first_pos n")
+    third = max(total // 3, 1)
+    files = [File(third, third), File(0, third + 5), File(2 * third - 3, total - 2 * third + 3), File(1, 4)]
+    single = ingest.open_store(spark, f"{scratch}/single", movies)
+    for f in files:
+        ingest.run_batch(single, staged, f.first_pos + f.n, size=f.n, start=f.first_pos, count_rows=False)
+    together = ingest.open_store(spark, f"{scratch}/together", movies)
+    apply_files(together, staged, files)
+    assert rows_of(together.read()) == rows_of(single.read())
+    assert together.stored_position() == single.stored_position() == 5
+    assert together.latest().run == 1
