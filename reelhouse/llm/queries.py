@@ -9,6 +9,7 @@ from reelhouse.llm.common import read_input
 from reelhouse.llm.decontamination import find_test_passages
 from reelhouse.llm.licenses import find_licenses
 from reelhouse.llm.packing import pack, token_pieces
+from reelhouse.llm.quality import fit_quality, judged
 from reelhouse.llm.records import read_token_records, write_token_records
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import place_in_shards
@@ -100,3 +101,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read_input(spark, data_dir, "documents"), default_tokenizer())
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it is good enough to train on."""
+    documents = read_input(spark, data_dir, "documents")
+    model = fit_quality(documents, read_input(spark, data_dir, "labels"))
+    facts = documents.select("doc_id", judged(F.col("text"), model).alias("facts"))
+    return facts.select(
+        "doc_id", "facts.n_words", "facts.word_chars", "facts.n_symbols", "facts.n_dup_lines", "facts.n_repeat_words",
+        "facts.base_failed", "facts.kept", "facts.score",
+    )
