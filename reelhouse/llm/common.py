@@ -40,3 +40,12 @@ def ascii_words(text: Column) -> Column:
     """Words of ``text``: runs of digits, lower-cased letters and non-ASCII characters. Null has none."""
     parts = F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_BREAK)
     return F.filter(parts, lambda w: w != "")
+
+
+# A side of a join with at most so many rows (of a few numbers each) is sent to all executors.
+SMALL_ROWS = 300_000
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """``df``, a written table of a few numbers per row, marked for broadcast unless it has too many rows."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.common import read_input
 from reelhouse.llm.decontamination import find_test_passages
 from reelhouse.llm.licenses import find_licenses
+from reelhouse.llm.line_dedup import remove_repeated_lines
 from reelhouse.llm.packing import pack, token_pieces
 from reelhouse.llm.quality import fit_quality, judged
 from reelhouse.llm.records import read_token_records, write_token_records
@@ -112,3 +113,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "facts.n_words", "facts.word_chars", "facts.n_symbols", "facts.n_dup_lines", "facts.n_repeat_words",
         "facts.base_failed", "facts.kept", "facts.score",
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each without the passages that an earlier one holds word for word."""
+    return remove_repeated_lines(read_input(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
