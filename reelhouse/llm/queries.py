@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.archives import read_archives, write_archives
 from reelhouse.llm.common import read_input
 from reelhouse.llm.decontamination import find_test_passages
 from reelhouse.llm.licenses import find_licenses
@@ -118,3 +119,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, each without the passages that an earlier one holds word for word."""
     return remove_repeated_lines(read_input(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, then read them back: the size, digest and kind of each record."""
+    files = write_archives(read_input(spark, data_dir, "pages"), new_run_dir(spark, "web-archives"))
+    return read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
