@@ -10,6 +10,7 @@ from reelhouse.llm.common import read_input
 from reelhouse.llm.decontamination import find_test_passages
 from reelhouse.llm.licenses import find_licenses
 from reelhouse.llm.line_dedup import remove_repeated_lines
+from reelhouse.llm.near_copies import find_near_copies
 from reelhouse.llm.packing import pack, token_pieces
 from reelhouse.llm.quality import fit_quality, judged
 from reelhouse.llm.records import read_token_records, write_token_records
@@ -125,3 +126,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, then read them back: the size, digest and kind of each record."""
     files = write_archives(read_input(spark, data_dir, "pages"), new_run_dir(spark, "web-archives"))
     return read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return find_near_copies(read_input(spark, data_dir, "documents"))
