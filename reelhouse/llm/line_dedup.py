@@ -29,10 +29,10 @@ def line_hashes(lines: list[str]) -> list[int]:
 def line_chunks(text: str, least_words: int = CHUNK_WORDS) -> Iterator[tuple[int, int, int]]:
     """Chunks of ``text`` that are worth comparing: first line, line after the last, and a hash.
 
-    Where chunks end depends only on nearby lines, so a passage falls into the
-    same chunks wherever it stands. A line of ``least_words`` words or more is
-    a chunk of its own. Between such lines a chunk ends where the rolling hash
-    of the last lines says so, and counts if it has as many words in all.
+    A line of ``least_words`` words or more is a chunk of its own. Between such
+    lines a chunk ends where it has as many words in all and the rolling hash of
+    the last lines says so. That depends on nearby lines only, so after a few
+    lines a passage falls into the same chunks wherever it stands.
     """
     lines = text.split("\n")
     hashes = line_hashes(lines)
@@ -50,9 +50,8 @@ def line_chunks(text: str, least_words: int = CHUNK_WORDS) -> Iterator[tuple[int
         rolling = 0
         for last in hashes[max(0, i + 1 - ROLLING_LINES) : i + 1]:
             rolling = (rolling * LINE_BASE + last) & MASK
-        if (rolling >> 40) % BOUNDARY_EVERY == 0:
-            if n_words >= least_words:
-                yield begin, i + 1, key
+        if n_words >= least_words and (rolling >> 40) % BOUNDARY_EVERY == 0:
+            yield begin, i + 1, key
             begin, key, n_words = i + 1, 0, 0
     if n_words >= least_words:
         yield begin, len(lines), key

@@ -264,3 +264,11 @@ def find_near_copies(documents: DataFrame, text: str = "text") -> DataFrame:
     return described.select("doc_id", "n", "digest").join(if_small(answers), "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each_group(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of near copies. Rows without words are never copies and stay."""
+    rows = written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "near-copies")
+    found = find_near_copies(rows.select(F.col("row").alias("doc_id"), F.col("document").getField(text).alias("text")))
+    copies = found.where("component_id <> doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("document.*")
