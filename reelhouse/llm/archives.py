@@ -139,9 +139,15 @@ def boundary_jumps(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     return _blocks(files, block_bytes).mapInArrow(search, "file string, block long, at long, leaves long")
 
 
+def _tasks(files: DataFrame, block_bytes: int) -> int:
+    """How many tasks share the blocks of ``files``. Spark would choose by the size of their names alone."""
+    return files.agg(F.sum(F.ceil(F.col("bytes") / block_bytes))).first()[0] or 1
+
+
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     last = F.floor((F.col("bytes") - 1) / block_bytes)
-    return files.where("bytes > 0").select("file", "bytes", F.explode(F.sequence(F.lit(0), last)).alias("block")).repartition("file", "block")
+    blocks = files.where("bytes > 0").select("file", "bytes", F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    return blocks.repartition(_tasks(files, block_bytes), "file", "block")
 
 
 def chain_entries(jumps: DataFrame) -> DataFrame:
@@ -205,7 +211,7 @@ def read_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     ends = entries.withColumnRenamed("at", "bytes")
     if broken := files.where("bytes > 0").join(ends, ["file", "bytes"], "left_anti").head():
         raise ValueError(f"records of {broken['file']} don't follow each other to its end")
-    return entries.join(files, "file").where("at < bytes").repartition("file", "at").mapInArrow(read, RECORDS)
+    return entries.join(files, "file").where("at < bytes").repartition(_tasks(files, block_bytes), "file", "at").mapInArrow(read, RECORDS)
 
 
 def _parsed(fields: dict[bytes, bytes], block: bytes) -> tuple:

@@ -9,6 +9,7 @@ that data which holds checksums itself is still checked well.
 
 from __future__ import annotations
 
+import math
 import struct
 import uuid
 import zlib
@@ -146,7 +147,9 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "file", "at", "bytes", (F.col("base") + F.col("start_in_file")).alias("start"),
         F.floor(F.col("at") / READ_BYTES).alias("block"),
     )
+    # Spark would choose the number of tasks by the size of the index, not of the records.
+    tasks = math.ceil((index.agg(F.sum("bytes")).first()[0] or 1) / READ_BYTES)
     return (
-        wanted.repartition("file", "block").sortWithinPartitions("file", "at")
+        wanted.repartition(tasks, "file", "block").sortWithinPartitions("file", "at")
         .mapInArrow(read, "doc_id long, start long, ids binary")
     )
