@@ -108,6 +108,8 @@ def find_secrets(
     spread = uses.groupBy("digest").agg(
         F.approx_count_distinct("owner", 0.02).alias("owners"), F.approx_count_distinct("repository", 0.02).alias("repositories")
     )
+    # Rows without a secret get a key of their own, or all would meet in one task.
+    placed = placed.withColumn("digest", F.coalesce("digest", F.col("row").cast("string")))
     judged = placed.join(spread, "digest", "left").withColumn("live", F.col("owners") < copied_owners)
     names = F.element_at(F.array(*[F.lit(k.name) for k in kinds]), F.col("kind") + 1)
     span = F.struct(
