@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def is_one_value(body: Column) -> Column:
+    """True when the text is a single JSON value with nothing after it.
+
+    Spark's JSON functions stop at the end of the first value, so the text is
+    read as the only element of an array.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def json_keys(body: Column) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not a JSON object."""
-    return F.json_object_keys(body)
+    return F.when(is_one_value(body), F.json_object_keys(body))
 
 
 def is_json_object(body: Column) -> Column:
@@ -17,9 +26,7 @@ def is_json_object(body: Column) -> Column:
 
 def is_json(body: Column) -> Column:
     """True when the text is any complete JSON value: object, array or scalar."""
-    return F.coalesce(
-        json_keys(body).isNotNull() | F.try_parse_json(body).isNotNull(), F.lit(False)
-    )
+    return is_one_value(body)
 
 
 def genre_ids_to_json(ids: Column) -> Column:

@@ -29,10 +29,11 @@ def fold_case_and_space(text: Column) -> Column:
 def normalize_title(text: Column) -> Column:
     """Title comparison form: NFC, lower case, trimmed, inner white space collapsed.
 
-    It calls a pandas UDF, so apply it to distinct titles rather than to every
-    list position.
+    Lower-casing can leave text that is no longer NFC, so that form is taken
+    again at the end. It calls a pandas UDF, so apply it to distinct titles
+    rather than to every list position.
     """
-    return fold_case_and_space(nfc(text))
+    return nfc(fold_case_and_space(nfc(text)))
 
 
 def extract_year(release_date: Column) -> Column:

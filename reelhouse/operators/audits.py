@@ -67,7 +67,7 @@ def invalid_release_years(movies: DataFrame) -> DataFrame:
     return (
         movies.where(F.col("release_date").isNotNull())
         .select("tmdb_id", year.alias("year"))
-        .where(~F.col("year").rlike("^[0-9]{4}$"))
+        .where(~F.col("year").rlike(r"^[0-9]{4}\z"))
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("movies"), F.min("tmdb_id").alias("example_id"))
     )

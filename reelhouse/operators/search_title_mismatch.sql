@@ -15,5 +15,5 @@ hits AS (
 )
 SELECT pos, query_title, hit_title, tmdb_id FROM hits
 WHERE hit_title IS NOT NULL AND (query_title IS NULL
-   OR trim(regexp_replace(lower(nfc_normalize(query_title)), '\s+', ' ', 'g'))
-      <> trim(regexp_replace(lower(nfc_normalize(hit_title)), '\s+', ' ', 'g')))
+   OR nfc_normalize(trim(regexp_replace(lower(nfc_normalize(query_title)), '\s+', ' ', 'g')))
+      <> nfc_normalize(trim(regexp_replace(lower(nfc_normalize(hit_title)), '\s+', ' ', 'g'))))

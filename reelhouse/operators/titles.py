@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import fold_case_and_space, form_encode, nfc
+from reelhouse.functions.text import form_encode, normalize_title
 
 # Relative standard deviation of the HyperLogLog++ sketch used to size lists.
 APPROX_DISTINCT_RSD = 0.01
@@ -40,7 +40,7 @@ def normalized_lookup(texts: DataFrame, column: str = "raw") -> DataFrame:
     rather than once per row.
     """
     distinct = texts.select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
-    return distinct.select("raw", fold_case_and_space(nfc(F.col("raw"))).alias("norm"))
+    return distinct.select("raw", normalize_title(F.col("raw")).alias("norm"))
 
 
 def normalized_title_groups(title_requests: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def normalized_title_groups(title_requests: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_positions"))
     )
     return (
-        per_title.select("_positions", fold_case_and_space(nfc(F.col("query_title"))).alias("norm"))
+        per_title.select("_positions", normalize_title(F.col("query_title")).alias("norm"))
         .where(F.col("norm") != "")
         .groupBy(F.col("norm").alias("norm_title"))
         .agg(

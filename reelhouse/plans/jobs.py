@@ -429,13 +429,24 @@ def write_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def ingest_next_batch(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
-    """One resumable batch from the stored position into a catalog store."""
-    root = new_run_dir(spark, "catalog")
+def ingest_next_batch(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = ingest.DEFAULT_BATCH_SIZE,
+    store_dir: str | None = None,
+    start: int | None = None,
+) -> DataFrame:
+    """One batch into the catalog store at ``store_dir``, from where its last run stopped.
+
+    Without ``store_dir`` a new store begins with the movies of ``data_dir``.
+    ``start`` names another list position to begin at.
+    """
+    root = store_dir or new_run_dir(spark, "catalog")
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
-    requests, staged = _ingest_inputs(spark, data_dir, root, start=store.stored_position(), size=size)
+    start = store.stored_position() if start is None else start
+    requests, staged = _ingest_inputs(spark, data_dir, root, start=start, size=size)
     total = ingest.list_length(requests)
-    return ingest.run_batch(store, staged, total, size, quarantine_dir=f"{root}/quarantine").catalog
+    return ingest.run_batch(store, staged, total, size, start=start, quarantine_dir=f"{root}/quarantine").catalog
 
 
 def ingest_progress(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -497,6 +508,8 @@ def resume_after_failed_batch(
     root = new_run_dir(spark, "catalog")
     requests, staged = _ingest_inputs(spark, data_dir, root, start=start, size=size)
     store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
+    if start:
+        store.save(store.read(), start)  # where the runs before the interrupted one stopped
     total = ingest.list_length(requests)
     current = store.latest()
     batch = staged.between(start, min(start + size, total))
@@ -514,12 +527,19 @@ def row_count_cursor_runs(spark: SparkSession, data_dir: str, size: int = ingest
     return spark.createDataFrame(runs, "run bigint, start bigint, rows_after bigint")
 
 
-def catalog_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the next batch, seed genres, then publish all analyses."""
+def catalog_refresh_report(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = ingest.DEFAULT_BATCH_SIZE,
+    store_dir: str | None = None,
+    start: int | None = None,
+) -> DataFrame:
+    """Ingest the next batch as ``ingest_next_batch`` does, seed genres, then publish all analyses."""
     root = new_run_dir(spark, "refresh")
-    store = ingest.open_store(spark, f"{root}/catalog", _t(spark, data_dir, "movies"))
-    requests, staged = _ingest_inputs(spark, data_dir, root, start=store.stored_position())
-    result = ingest.run_batch(store, staged, ingest.list_length(requests),
+    store = ingest.open_store(spark, store_dir or f"{root}/catalog", _t(spark, data_dir, "movies"))
+    start = store.stored_position() if start is None else start
+    requests, staged = _ingest_inputs(spark, data_dir, root, start=start, size=size)
+    result = ingest.run_batch(store, staged, ingest.list_length(requests), size, start=start,
                               quarantine_dir=f"{root}/quarantine")
     seeded = merge.seed_genres(_t(spark, data_dir, "genres"))
     seeded.coalesce(1).write.mode("errorifexists").parquet(f"{root}/genres")

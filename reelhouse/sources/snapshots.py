@@ -86,6 +86,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     When neither is set, as in a local session, the warehouse folder is used
     and registered as the checkpoint folder, so ``checkpoint()`` works too.
+    On a cluster a warehouse on the machine's own disk is refused, as executors
+    wouldn't see each other's files.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -94,6 +96,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     if ctx_dir:
         return ctx_dir.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    local_disk = warehouse.startswith("file:") or "://" not in warehouse
+    if local_disk and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     work = f"{warehouse}/_reelhouse_work"
     spark.sparkContext.setCheckpointDir(f"{work}/checkpoints")
     return work

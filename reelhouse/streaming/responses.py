@@ -42,12 +42,12 @@ LANDED_SCHEMA = T.StructType(
 def read_response_stream(
     spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over the parquet files of one response table in ``folder``."""
+    """A file stream over one response table in ``folder``: single files, or folders of part files."""
     schema = SEARCH_RESPONSES_SCHEMA if table == "search_responses" else RATING_RESPONSES_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _attempt_rank():

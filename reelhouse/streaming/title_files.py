@@ -29,11 +29,11 @@ from reelhouse.streaming.deltas import run_available
 def read_title_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over the title-list parquet files in ``folder``."""
-    reader = spark.readStream.schema(TITLE_LISTS_SCHEMA).option("pathGlobFilter", "title_lists*.parquet")
+    """A file stream over the title lists in ``folder``: single parquet files, or folders of part files."""
+    reader = spark.readStream.schema(TITLE_LISTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/title_lists*.parquet")
 
 
 def file_tag(file_id: int) -> str:

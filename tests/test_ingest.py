@@ -152,3 +152,18 @@ def test_files_applied_together_equal_one_by_one(spark, scratch, inputs):
     assert rows_of(together.read()) == rows_of(single.read())
     assert together.stored_position() == single.stored_position() == 5
     assert together.latest().run == 1
+
+
+def test_runs_on_one_store_continue_where_the_last_stopped(spark, small_dir, scratch):
+    from reelhouse.plans import jobs
+    from reelhouse.sources.snapshots import CatalogStore
+
+    positions = []
+    for _ in range(2):
+        again = jobs.ingest_next_batch(spark, small_dir, size=25, store_dir=f"{scratch}/store")
+        positions.append(CatalogStore(spark, f"{scratch}/store").stored_position())
+    assert positions == [25, 50]
+    second = jobs.resume_after_failed_batch(spark, small_dir, start=25)
+    named = jobs.ingest_next_batch(spark, small_dir, start=25)
+    assert sorted(map(str, second.collect())) == sorted(map(str, named.collect()))
+    assert sorted(map(str, again.collect())) != sorted(map(str, jobs.ingest_next_batch(spark, small_dir).collect()))

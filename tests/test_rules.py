@@ -15,8 +15,10 @@ from reelhouse.schemas import (
     GENRES_SCHEMA,
     RATING_RESPONSES_SCHEMA,
     SEARCH_RESPONSES_SCHEMA,
+    TITLE_LISTS_SCHEMA,
     TITLE_REQUESTS_SCHEMA,
 )
+from reelhouse.sources.title_files import with_parsed_titles
 
 T0 = datetime.datetime(2026, 1, 1)
 
@@ -79,11 +81,12 @@ def test_bodies_are_classified_and_failed_attempts_fall_back(spark):
         (6, "g", 1, search_body(hit(6, "g")), None),
         (6, "g", 2, None, "timeout"),
         (7, "h", 1, '{"results": [{"id": 1', None),
+        (8, "i", 1, search_body(hit(7, "i")) + " trailing", None),
     ]
     got = {r.pos: (r.kind, r.n_results) for r in responses.classify_search_bodies(search_df(spark, rows)).collect()}
     assert got == {0: ("not_json", None), 1: ("no_results_key", None), 2: ("null_results", None),
                    3: ("empty_results", 0), 4: ("hits", 1), 5: ("failed", None), 6: ("hits", 1),
-                   7: ("not_json", None)}
+                   7: ("not_json", None), 8: ("not_json", None)}
 
 
 def test_upsert_replaces_whole_row_and_resets_rating(spark):
@@ -115,11 +118,11 @@ def test_missing_response_flag_passes_and_false_is_a_miss(spark):
 
 def test_rating_numbers_parse_strictly(spark):
     df = spark.createDataFrame(
-        [("7.5", "1,234"), ("N/A", "N/A"), ("", ""), ("NaN", "12.5"), (" 7.1", "1,2,3"), (None, None)],
+        [("7.5", "1,234"), ("N/A", "N/A"), ("", ""), ("NaN", "12.5"), (" 7.1", "1,2,3"), ("7.1\n", "1,234\n"), (None, None)],
         "r string, v string",
     )
     got = [tuple(x) for x in df.select(parse_rating(F.col("r")), parse_vote_count(F.col("v"))).collect()]
-    assert got == [(7.5, 1234), (None, None), (None, None), (None, None), (None, 123), (None, None)]
+    assert got == [(7.5, 1234), (None, None), (None, None), (None, None), (None, 123), (None, None), (None, None)]
 
 
 def test_enrich_matches_exact_title_and_overwrites_with_nulls(spark):
@@ -174,7 +177,7 @@ def test_years_are_unvalidated_text(spark):
     got = sorted(tuple(r) for r in analytics.releases_per_year(movies).collect())
     assert got == [("1999", 2), ("TBA", 1)]
     invalid = sorted(tuple(r) for r in audits.invalid_release_years(movies).collect())
-    assert invalid == [("", 1, 4), ("TBA", 1, 3)] or invalid == [("", 2, 4), ("TBA", 1, 3)]
+    assert invalid == [("", 2, 4), ("TBA", 1, 3)]
 
 
 def test_missing_genre_audit(spark):
@@ -195,11 +198,11 @@ def test_title_normalisation_groups_case_space_and_unicode(spark):
     decomposed = "Cafe\u0301"
     requests = spark.createDataFrame(
         [(0, "Café", "w", T0), (1, decomposed, "w", T0), (2, "\tcafé  ", "w", T0), (3, "  ", "w", T0),
-         (4, None, "w", T0), (5, "Other  Film", "w", T0)],
+         (4, None, "w", T0), (5, "Other  Film", "w", T0), (6, "J\u030c", "w", T0), (7, "\u01f0", "w", T0)],
         TITLE_REQUESTS_SCHEMA,
     )
     got = sorted(tuple(r) for r in titles.normalized_title_groups(requests).collect())
-    assert got == [("café", 3, 3), ("other film", 1, 1)]
+    assert got == [("café", 3, 3), ("other film", 1, 1), ("\u01f0", 2, 2)]
 
 
 def test_seed_genres_is_repeatable_and_keeps_other_ids(spark):
@@ -241,3 +244,14 @@ def test_chosen_attempt_matches_brute_force_with_many_copies(spark):
         attempts = len({r[2] for r in mine if r[2] is not None})
         expected[pos] = (best[2], best[5], best[6], len(mine) - attempts)
     assert got == expected
+
+
+def test_title_files_are_arrays_of_strings_of_any_length(spark):
+    titles = "x" * 1000
+    long_body = json.dumps([titles] * 20_000)  # 20 MB
+    bodies = ['["a", null, "b"]', "[]", '["a", 1]', '{"a": 1}', '["a", "b"', '["a"] more', long_body]
+    rows = [(i, f"f{i}", T0, 0, body) for i, body in enumerate(bodies)]
+    got = with_parsed_titles(spark.createDataFrame(rows, TITLE_LISTS_SCHEMA)).select(
+        "file_id", F.size("titles").alias("n"), "reject_reason").collect()
+    assert [(r.n if r.reject_reason is None else None, r.reject_reason) for r in sorted(got)] == [
+        (3, None), (0, None), (None, "not_string_array"), (None, "not_string_array"), (None, "not_json"), (None, "not_json"), (20_000, None)]

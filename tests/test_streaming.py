@@ -4,7 +4,7 @@ import os
 import shutil
 
 from helpers import rows_of
-from reelhouse.plans import ingest
+from reelhouse.plans import ingest, jobs
 from reelhouse.sources.tables import read_table
 from reelhouse.streaming.responses import land_responses, stream_rating_updates, stream_search_upserts
 from reelhouse.streaming.title_files import ingest_title_files
@@ -78,3 +78,12 @@ def test_title_stream_restart_equals_one_run(spark, small_dir, scratch):
     # Replaying with a lost checkpoint skips files whose batch is complete.
     replay = ingest_title_files(spark, small_dir, store, staged, f"{scratch}/t3")
     assert rows_of(replay) == rows_of(whole)
+
+
+def test_streams_read_folders_of_part_files_like_single_files(spark, small_dir, scratch):
+    for table in ("search_responses", "rating_responses", "title_lists", "movies"):
+        read_table(spark, small_dir, table).repartition(3).write.parquet(f"{scratch}/data/{table}.parquet")
+    landed = jobs.response_landing_stream(spark, f"{scratch}/data")
+    assert landed.count() > 0 and rows_of(landed) == rows_of(jobs.response_landing_stream(spark, small_dir))
+    for job in (jobs.search_stream_upsert, jobs.rating_stream_enrich):
+        assert rows_of(job(spark, f"{scratch}/data")) == rows_of(job(spark, small_dir))
