@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken together up to so many bytes. A task needs about 50 bytes of memory for each.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
