@@ -18,6 +18,21 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Texts reach Python in Arrow batches of about so many bytes, not of so many rows.
+TEXT_BATCH = "2m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep a batch of whole texts small in the session, which otherwise takes 10,000 of any length.
+
+    Each task holds several copies of a batch, in the JVM and in Python. A limit
+    that the session has already is left as it is.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` as a parquet table in the shared folder, to be read several times.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import if_small, written
+from reelhouse.llm.common import if_small, limit_batches, written
 
 # Shorter chunks are left alone: such lines recur by chance.
 CHUNK_WORDS = 20
@@ -105,6 +105,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame
 
     ``documents`` must give its rows in the same order each time, as files do.
     """
+    limit_batches(documents.sparkSession)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
     whole = F.col("document").getField(text)
     repeated = repeated_chunks(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), whole.alias("text")))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import if_small, written
+from reelhouse.llm.common import if_small, limit_batches, written
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.hashing import mix, slices, windows, words
 
@@ -234,6 +234,7 @@ def find_near_copies(documents: DataFrame, text: str = "text") -> DataFrame:
     empty texts have no shingles and no links; equal texts are linked; rows
     that share an id are compared one by one.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
     described = written(texts.mapInArrow(_describe, "doc_id long, n long, digest binary, head array<long>"), "near-copies")
     classes = described.where("n > 0").groupBy("digest").agg(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import written
+from reelhouse.llm.common import limit_batches, written
 from reelhouse.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
@@ -44,6 +44,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", size:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
+    limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"
     )

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.common import limit_batches
 from reelhouse.llm.hashing import Words, slices, windows, words
 
 LEAST_WORDS = 20
@@ -75,8 +76,8 @@ def _repeated_lines(text: str) -> int:
 
 
 def _sum_by_text(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(marked)])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    ends = bounds.tolist()
+    return np.fromiter((np.count_nonzero(marked[a:b]) for a, b in zip(ends, ends[1:])), np.int64, len(ends) - 1)
 
 
 def text_facts(texts: pa.Array, model: QualityModel) -> pa.StructArray:
@@ -120,6 +121,7 @@ def fit_quality(
     labelled documents nothing is rejected by score.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     order = F.xxhash64("doc_id")
     known = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
@@ -181,5 +183,6 @@ def best_cut(scores: np.ndarray, good: np.ndarray, poor: np.ndarray, loss: float
 
 def keep_good(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """The rows of ``documents`` whose text passes, with all their columns."""
+    limit_batches(documents.sparkSession)
     rows = documents.select(F.struct("*").alias("document"), judged(F.col(text), model).alias("verdict"))
     return rows.where("verdict.kept").select("document.*")
