@@ -8,9 +8,10 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A whole number once thousands separators are removed.
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 
-# Measures are summed as decimals with six fractional digits, so a mean does
-# not depend on how rows are split across partitions or on summation order.
-MEASURE_TYPE = "decimal(22,6)"
+# Measures are summed as decimals with twelve fractional digits, so a mean does
+# not depend on how rows are split across partitions or on summation order. This
+# is the widest type whose sums still leave room for exact rounding.
+MEASURE_TYPE = "decimal(23,12)"
 
 
 def parse_rating(raw: Column) -> Column:
@@ -25,8 +26,34 @@ def parse_vote_count(raw: Column) -> Column:
 
 
 def exact_measure(measure: Column) -> Column:
-    """The measure as a fixed-scale decimal, summable without rounding error."""
-    return measure.cast(MEASURE_TYPE)
+    """The measure as a fixed-scale decimal, summable without rounding error.
+
+    NULL for NaN, infinity and values of 10^11 or more.
+    """
+    return measure.try_cast(MEASURE_TYPE)
+
+
+def measure_sums(measure: Column) -> Column:
+    """Aggregate of a measure from which ``rounded_mean`` and ``mean_order`` follow. NaN counts as missing."""
+    value = measure.cast("double")
+    value = F.when(~F.isnan(value), value)
+    exact = exact_measure(value)
+    return F.struct(
+        F.sum(exact).alias("total"), F.count(exact).alias("exact"), F.count(value).alias("n"), F.avg(value).alias("mean")
+    )
+
+
+def rounded_mean(sums: Column, digits: int = 2) -> Column:
+    """The mean rounded half-up: exact, or a floating-point mean if some value is too large to sum exactly."""
+    return F.when(sums["exact"] == sums["n"], half_up_mean(sums["total"], sums["n"], digits)).otherwise(
+        F.round(sums["mean"], digits)
+    )
+
+
+def mean_order(sums: Column) -> list[Column]:
+    """Sort keys that order groups by their unrounded mean."""
+    exact = F.when(sums["exact"] == sums["n"], exact_mean_key(sums["total"], sums["n"]))
+    return [F.coalesce(exact.cast("double"), sums["mean"]), exact]
 
 
 def half_up_mean(total: Column, count: Column, digits: int = 2) -> Column:

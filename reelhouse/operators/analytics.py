@@ -11,7 +11,7 @@ pairs costs one row per map task in the exchange.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.numbers import exact_mean_key, exact_measure, half_up_mean
+from reelhouse.functions.numbers import mean_order, measure_sums, rounded_mean
 from reelhouse.functions.text import extract_year
 
 
@@ -66,18 +66,15 @@ def mean_by_genre(movies: DataFrame, genres: DataFrame, measure: str, out: str)
     Each movie counts once per element of its genre list. Unknown ids and
     NULL names drop out; a name with no values has no row. ``rank`` orders by
     the unrounded mean, ties by name. Sums are exact decimals, so the result
-    does not depend on partitioning.
+    does not depend on partitioning. NaN counts as no value.
     """
-    pairs = explode_genres(rated_movies(movies, measure), "value")
+    pairs = explode_genres(rated_movies(movies, measure).where(~F.isnan("value")), "value")
     named = join_genre_names(pairs, genres).where(F.col("genre_name").isNotNull())
-    sums = named.groupBy("genre_name").agg(
-        F.sum(exact_measure(F.col("value"))).alias("_total"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    order = Window.orderBy(exact_mean_key(F.col("_total"), F.col("_n")), "genre_name")
+    sums = named.groupBy("genre_name").agg(measure_sums(F.col("value")).alias("_sums"))
+    order = Window.orderBy(*mean_order(F.col("_sums")), "genre_name")
     return sums.select(
         "genre_name",
-        half_up_mean(F.col("_total"), F.col("_n")).alias(out),
+        rounded_mean(F.col("_sums")).alias(out),
         F.row_number().over(order).cast("long").alias("rank"),
     )
 
@@ -114,17 +111,15 @@ def genre_summary(movies: DataFrame, genres: DataFrame) -> DataFrame:
     sums = named.groupBy("genre_name").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_distinct("tmdb_id").alias("movies"),
-        F.sum(exact_measure(F.col("omdb_rating"))).alias("_rs"),
-        F.count("omdb_rating").alias("_rn"),
-        F.sum(exact_measure(F.col("tmdb_popularity"))).alias("_ps"),
-        F.count("tmdb_popularity").alias("_pn"),
+        measure_sums(F.col("omdb_rating")).alias("_ratings"),
+        measure_sums(F.col("tmdb_popularity")).alias("_popularity"),
     )
     return sums.select(
         "genre_name",
         "pairs",
         "movies",
-        half_up_mean(F.col("_rs"), F.col("_rn")).alias("avg_rating"),
-        half_up_mean(F.col("_ps"), F.col("_pn")).alias("avg_popularity"),
+        rounded_mean(F.col("_ratings")).alias("avg_rating"),
+        rounded_mean(F.col("_popularity")).alias("avg_popularity"),
     )
 
 

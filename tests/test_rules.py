@@ -159,6 +159,20 @@ def test_genre_means_count_repeats_merge_names_and_round_half_up(spark):
     assert analytics.avg_rating_by_genre(exact, genres).first().avg_rating == 8.08
 
 
+def test_genre_means_of_fine_huge_and_missing_values(spark):
+    genres = genres_df(spark, [(1, "Fine"), (2, "Half"), (3, "Huge"), (4, "Gap"), (5, "None"), (6, "Below")])
+    movies = movies_df(spark, [
+        movie(1, "a", [1], popularity=0.0049999), movie(2, "b", [2], popularity=0.005),
+        movie(3, "c", [3], popularity=1e17), movie(4, "d", [4], popularity=2.0),
+        movie(5, "e", [4, 5], popularity=float("nan")), movie(6, "f", [6], popularity=-0.005),
+    ])
+    expected = [("Below", -0.01, 1), ("Fine", 0.0, 2), ("Half", 0.01, 3), ("Gap", 2.0, 4), ("Huge", 1e17, 5)]
+    found = analytics.avg_popularity_by_genre(movies, genres).select("genre_name", "avg_popularity", "rank")
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == expected
+    summary = {r.genre_name: r.avg_popularity for r in analytics.genre_summary(movies, genres).collect()}
+    assert summary == {name: mean for name, mean, _ in expected} | {"None": None}
+
+
 def test_genre_ranks_follow_unrounded_mean_then_name(spark):
     movies = movies_df(spark, [
         movie(1, "a", genre_ids=[1], popularity=2.004), movie(2, "b", genre_ids=[2], popularity=2.001),
