@@ -18,6 +18,7 @@ from reelhouse.operators import analytics, audits, merge, responses, titles
 from reelhouse.plans import ingest, report
 from reelhouse.schemas import CATALOG_COLUMNS, RATING_BODY_SCHEMA
 from reelhouse.sources import title_files
+from reelhouse.sources.lookups import Fetch, lookup_positions
 from reelhouse.sources.snapshots import CatalogStore, new_run_dir
 from reelhouse.sources.tables import read_table
 
@@ -495,6 +496,25 @@ def backfill_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.backfill(store, staged, ingest.list_length(requests), quarantine_dir=f"{root}/quarantine")
 
 
+def catalog_from_title_file(
+    spark: SparkSession, path: str, search: Fetch, rating: Fetch, store_dir: str | None = None, parallelism: int = 8
+) -> DataFrame:
+    """Look up every title of a JSON file in both sources and load the answers as one bulk batch.
+
+    The catalog goes to the store at ``store_dir``, or to a new one. Raw answers
+    are saved before anything reads them, so no title is fetched again.
+    """
+    run_dir = new_run_dir(spark, "title-file")
+    requests = title_files.read_title_file(spark, path)
+    found = [
+        lookup_positions(requests, fetch, parallelism, land_dir=f"{run_dir}/{name}-answers")
+        for name, fetch in (("search", search), ("rating", rating))
+    ]
+    staged = ingest.materialize_staged(ingest.stage_lookups(requests, *found), f"{run_dir}/staged")
+    store = ingest.open_store(spark, store_dir or f"{run_dir}/catalog")
+    return ingest.backfill(store, staged, ingest.list_length(requests), quarantine_dir=f"{run_dir}/quarantine")
+
+
 def resume_after_failed_batch(
     spark: SparkSession, data_dir: str, start: int = 0, size: int = ingest.DEFAULT_BATCH_SIZE
 ) -> DataFrame:

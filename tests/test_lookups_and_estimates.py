@@ -1,13 +1,18 @@
 """Distributed lookups with a made-up in-process service, and the distinct-title estimate."""
 
 import datetime
+import json
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators import titles
+from reelhouse.plans import jobs
 from reelhouse.schemas import TITLE_REQUESTS_SCHEMA
 from reelhouse.sources.lookups import lookup_positions
 from reelhouse.sources.tables import read_table
+from reelhouse.sources.title_files import read_title_file
 
 T0 = datetime.datetime(2026, 1, 1)
 
@@ -53,3 +58,24 @@ def test_distinct_title_estimate_is_within_five_percent(spark, data_root):
         assert abs(got - r.d) <= 0.05 * r.d
     doubled = titles.approx_distinct_query_titles(requests.unionByName(requests))
     assert {r.list_name: r.distinct_titles for r in doubled.collect()} == {k: v[0] for k, v in estimate.items()}
+
+
+def test_a_json_file_of_titles_becomes_a_catalog(spark, scratch):
+    # Titles and answers are made up for the test.
+    def search(title):
+        hits = {"Alpha": [{"id": 1, "title": "Alpha", "genre_ids": [18]}], "Beta": [{"id": 2, "title": "Beta"}]}
+        return 200, json.dumps({"results": hits.get(title, [])})
+
+    def rating(title):
+        known = {"Title": title, "imdbRating": "7.5", "Response": "True"}
+        return 200, json.dumps(known if title == "Alpha" else {"Response": "False"})
+
+    Path(scratch, "titles.json").write_text('["Alpha",\n "Beta", null, "Gamma", "Alpha"]')
+    movies = jobs.catalog_from_title_file(spark, f"{scratch}/titles.json", search, rating, f"{scratch}/store", parallelism=2)
+    assert sorted((m.tmdb_id, m.title, m.omdb_rating) for m in movies.collect()) == [(1, "Alpha", 7.5), (2, "Beta", None)]
+
+
+def test_a_file_that_is_no_title_list_fails(spark, scratch):
+    Path(scratch, "titles.json").write_text('{"titles": []}')
+    with pytest.raises(Exception, match="not a JSON array of titles"):
+        read_title_file(spark, f"{scratch}/titles.json").collect()
