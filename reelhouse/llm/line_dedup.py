@@ -1,138 +1,131 @@
-"""Remove passages of whole lines that stand in the corpus more than once."""
+"""Remove passages of whole lines that stand in the corpus more than once.
+
+A passage is any run of lines with ``LEAST_WORDS`` words or more in all. To find
+each repeated one, wherever it begins and ends, every line gets the shortest run
+of enough words that begins with it and the shortest that ends with it. All lines
+of a repeated passage lie in such runs inside it, and these repeat as well.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import if_small, limit_batches, written
 
-# Shorter chunks are left alone: such lines recur by chance.
-CHUNK_WORDS = 20
-# The hash of this many last lines decides whether a chunk ends; one in BOUNDARY_EVERY does.
-ROLLING_LINES = 2
-BOUNDARY_EVERY = 2
-LINE_BASE = 0x9E3779B97F4A7C15
-MASK = (1 << 64) - 1
-
+# Shorter passages are left alone: such lines recur by chance.
+LEAST_WORDS = 20
+# Rows that go back to Spark at once.
+BATCH_ROWS = 20_000
 
-def line_hashes(lines: list[str]) -> list[int]:
-    """A stable 64-bit hash of each line."""
-    return pd.util.hash_array(np.array(lines, dtype=object), categorize=False).tolist()
 
+def line_runs(sizes: list[int], least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int]]:
+    """The shortest runs of lines with ``least_words`` words, given the words of each line: first line and line after the last.
 
-def line_chunks(text: str, least_words: int = CHUNK_WORDS) -> Iterator[tuple[int, int, int]]:
-    """Chunks of ``text`` that are worth comparing: first line, line after the last, and a hash.
-
-    A line of ``least_words`` words or more is a chunk of its own. Between such
-    lines a chunk ends where it has as many words in all and the rolling hash of
-    the last lines says so. That depends on nearby lines only, so after a few
-    lines a passage falls into the same chunks wherever it stands.
+    There is one that begins and one that ends with each line, as far as the
+    text has enough words there. Runs neither begin nor end with a blank line.
     """
-    lines = text.split("\n")
-    hashes = line_hashes(lines)
-    begin = key = n_words = 0
-    for i, (line, value) in enumerate(zip(lines, hashes, strict=True)):
-        size = len(line.split())
-        if size >= least_words:
-            if n_words >= least_words:
-                yield begin, i, key
-            yield i, i + 1, value
-            begin, key, n_words = i + 1, 0, 0
-            continue
-        n_words += size
-        key = (key * LINE_BASE + value + 1) & MASK
-        rolling = 0
-        for last in hashes[max(0, i + 1 - ROLLING_LINES) : i + 1]:
-            rolling = (rolling * LINE_BASE + last) & MASK
-        if n_words >= least_words and (rolling >> 40) % BOUNDARY_EVERY == 0:
-            yield begin, i + 1, key
-            begin, key, n_words = i + 1, 0, 0
-    if n_words >= least_words:
-        yield begin, len(lines), key
-
-
-def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, doc_id, text) to a row per chunk, with its text."""
-    names = ["row", "doc_id", "begin", "end", "key", "chunk"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
+    lines = [i for i, size in enumerate(sizes) if size]
+    begin = n_words = begun = 0  # lines before `begun` have a run that begins with them
+    for i in lines:
+        n_words += sizes[i]
+        while n_words - sizes[lines[begin]] >= least_words:
+            n_words -= sizes[lines[begin]]
+            begin += 1
+        if n_words >= least_words:
+            for first in range(min(begun, begin), begin + 1):
+                yield lines[first], i + 1
+            begun = begin + 1
+
+
+def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, doc_id, text) to a row per run, with the SHA-256 digest of its bytes."""
+    names = ["row", "doc_id", "begin", "end", "digest"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
+    rows = []
     for batch in batches:
-        rows, held = [], 0
         for row, doc_id, value in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            text = value.as_py() or ""
-            lines = text.split("\n")
-            rows += [
-                (row, doc_id, begin, end, key - (1 << 63), "\n".join(lines[begin:end])) for begin, end, key in line_chunks(text)
-            ]
-            held += len(text)
-            if rows and held > 4 << 20:
-                yield batch_of(rows)
-                rows, held = [], 0
-        if rows:
-            yield batch_of(rows)
-
-
-def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """Chunks of ``texts`` (row, doc_id, text) that repeat an earlier one: ``row``, ``begin``, ``end``.
-
-    Hashes find candidates; only chunks with the same bytes count as repeated.
-    The chunk in the smallest (doc_id, row, begin) is the one that stays.
+            lines = (value.as_py() or "").split("\n")
+            data = [x.encode() for x in lines]
+            for begin, end in line_runs([len(x.split()) for x in lines]):
+                rows.append((row, doc_id, begin, end, hashlib.sha256(b"\n".join(data[begin:end])).digest()))
+                if len(rows) == BATCH_ROWS:
+                    yield batch_of(rows)
+                    rows = []
+    if rows:
+        yield batch_of(rows)
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """Runs of lines of ``texts`` (row, doc_id, text) that repeat an earlier one: ``row``, ``begin``, ``end``.
+
+    The run with the smallest (doc_id, row, begin) is the one that stays, and so
+    do those that overlap it.
     """
-    chunks = texts.mapInArrow(_chunk_rows, "row long, doc_id long, begin int, end int, key long, chunk string")
-    keys = written(chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "line-dedup")
-    candidates = written(chunks.join(if_small(keys), "key"), "line-dedup")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "begin")
-    first = candidates.groupBy("key", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return candidates.join(first, ["key", "chunk"]).where(place != F.col("first")).select("row", "begin", "end")
+    runs = written(texts.mapInArrow(_run_rows, "row long, doc_id long, begin int, end int, digest binary"), "line-dedup")
+    digests = written(runs.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "line-dedup")
+    repeated = written(runs.join(if_small(digests), "digest"), "line-dedup")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "begin", "end")
+    first = written(repeated.groupBy("digest").agg(F.min(place).alias("first")), "line-dedup")
+    later = (F.col("row") != F.col("first.row")) | (F.col("begin") >= F.col("first.end"))
+    return repeated.join(if_small(first), "digest").where(later).select("row", "begin", "end")
 
 
 def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``, and a column ``removed_lines``.
 
     A passage stays where it stands first, by ``doc_id``, then by row. All rows
-    are kept: a repeated row ends up with what is too short to compare, often
-    nothing, and null or empty texts stay as they are. Columns of any name
-    are allowed; one named ``removed_lines`` is replaced.
+    are kept: a repeated row ends up empty unless it is too short to compare,
+    and null or empty texts stay as they are. Columns of any name are allowed;
+    one named ``removed_lines`` is replaced.
 
     ``documents`` must give its rows in the same order each time, as files do.
     """
     limit_batches(documents.sparkSession)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
     whole = F.col("document").getField(text)
-    repeated = repeated_chunks(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), whole.alias("text")))
-    cuts = written(repeated.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("cuts")), "line-dedup")
+    repeated = repeated_runs(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), whole.alias("text")))
+    cuts = written(repeated.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("cuts")), "line-dedup")
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<text: string, removed: int>")
     def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array([cut_lines(x, spans) for x, spans in zip(texts.to_pylist(), cuts.to_pylist(), strict=True)], pa.string())
+        parts = [cut_lines(x, runs) if runs else (x, 0) for x, runs in zip(texts.to_pylist(), cuts.to_pylist(), strict=True)]
+        return pa.StructArray.from_arrays([pa.array([x for x, _ in parts], pa.string()), pa.array([n for _, n in parts], pa.int32())], ["text", "removed"])
 
-    removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["end"] - c["begin"])
     return (
         rows.join(if_small(cuts), "row", "left")
         .withColumn("shorter", without(F.when(F.col("cuts").isNotNull(), whole), F.col("cuts")))  # other texts stay in the JVM
         .select(
-            F.col("document").withField(text, F.when(F.col("cuts").isNull(), whole).otherwise(F.col("shorter")))
-            .withField("removed_lines", F.coalesce(removed, F.lit(0))).alias("document")
+            F.col("document").withField(text, F.when(F.col("cuts").isNull(), whole).otherwise(F.col("shorter.text")))
+            .withField("removed_lines", F.col("shorter.removed")).alias("document")
         )
         .select("document.*")
     )
 
 
-def cut_lines(text: str | None, spans: list[dict] | None) -> str | None:
-    """``text`` without the lines from ``begin`` to before ``end`` of each of the ascending ``spans``."""
-    if text is None or not spans:
-        return text
-    lines, kept, at = text.split("\n"), [], 0
-    for span in spans:
-        kept += lines[at : span["begin"]]
-        at = span["end"]
-    return "\n".join(kept + lines[at:])
+def cut_lines(text: str, runs: list[dict]) -> tuple[str, int]:
+    """``text`` without the lines from ``begin`` to before ``end`` of each of ``runs``, and how many lines went.
+
+    Blank lines go too where no line with words is left between them and the
+    next cut or the end of the text on either side.
+    """
+    lines = text.split("\n")
+    cut = np.zeros(len(lines), bool)
+    for run in runs:
+        cut[run["begin"] : run["end"]] = True
+    at, gone = 0, True
+    for i in [*(i for i, line in enumerate(lines) if line.split()), len(lines)]:
+        goes = i == len(lines) or bool(cut[i])
+        if gone and goes:
+            cut[at:i] = True
+        at, gone = i + 1, goes
+    return "\n".join(line for line, goes in zip(lines, cut.tolist(), strict=True) if not goes), int(cut.sum())

@@ -24,12 +24,29 @@ def test_a_shared_passage_stays_only_where_it_stands_first(spark):
     assert {i: r["text"] for i, r in found.items() if i in (1, 2, 3, 4, 6, 7, 8)} == {
         1: texts[1], 2: own[3], 3: f"{own[4]}\n{own[5]}", 4: texts[4], 6: None, 7: "", 8: texts[8],
     }
-    # Short lines are cut in chunks of several; only what lies before the first boundary and after the last can stay.
-    left = found[5]["text"].split("\n")
-    assert found[5]["removed_lines"] > 20 and {"short", own[7]} <= set(left)
+    assert (found[5]["text"], found[5]["removed_lines"]) == (f"short\n{own[7]}\nshort", 30)
     assert all(r["row"] == "kept" and r["cuts"] == "clash" for r in found.values())
 
 
+def shortened(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in remove_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_short_lines_of_a_repeated_passage_go_with_it(spark):
+    rng = random.Random(5)
+    passage = "\n".join(line(rng, n) for n in (30, 12, 30))
+    mixed = "\n".join(["", line(rng, 3), line(rng, 25), "", line(rng, 4), " ", line(rng, 40), line(rng, 2), ""])
+    own = [line(rng, 8) for _ in range(4)]
+    texts = [f"{own[0]}\n{passage}", f"{own[1]}\n{passage}\n{own[2]}", passage, mixed, mixed, f"{own[3]}\n\n{mixed}"]
+    assert shortened(spark, texts) == [texts[0], f"{own[1]}\n{own[2]}", "", mixed, "", f"{own[3]}\n\n"]
+
+
+def test_a_text_keeps_the_first_of_its_own_repetitions(spark):
+    assert shortened(spark, ["\n".join(["word"] * n) for n in (30, 19)]) == ["\n".join(["word"] * 30), "\n".join(["word"] * 19)]
+    assert shortened(spark, ["\n".join(["two words"] * 35)]) == ["\n".join(["two words"] * 10)]
+
+
 def test_long_lines_of_the_corpus_occur_once_afterwards(spark, corpus_dir, corpus):
     found = {r["doc_id"]: r["text"] or "" for r in queries.documents_without_repeated_passages(spark, corpus_dir).collect()}
     assert set(found) == set(corpus)
