@@ -42,6 +42,19 @@ def test_short_lines_of_a_repeated_passage_go_with_it(spark):
     assert shortened(spark, texts) == [texts[0], f"{own[1]}\n{own[2]}", "", mixed, "", f"{own[3]}\n\n"]
 
 
+def test_passages_of_short_lines_go_wherever_they_stand(spark):
+    rng = random.Random(11)
+    passages = ["\n".join(line(rng, 14) for _ in range(4)) for _ in range(25)]
+
+    def among_own_lines():
+        before, after = ("\n".join(line(rng, rng.randint(3, 15)) for _ in range(rng.randint(1, 6))) for _ in range(2))
+        return before, after
+
+    first, second = [among_own_lines() for _ in passages], [among_own_lines() for _ in passages]
+    texts = [f"{a}\n{p}\n{b}" for (a, b), p in zip(first + second, passages * 2, strict=True)]
+    assert shortened(spark, texts) == texts[: len(passages)] + [f"{a}\n{b}" for a, b in second]
+
+
 def test_a_text_keeps_the_first_of_its_own_repetitions(spark):
     assert shortened(spark, ["\n".join(["word"] * n) for n in (30, 19)]) == ["\n".join(["word"] * 30), "\n".join(["word"] * 19)]
     assert shortened(spark, ["\n".join(["two words"] * 35)]) == ["\n".join(["two words"] * 10)]
