@@ -129,6 +129,8 @@ class ShingleIndex:
         nearly all long ones. Only sets that occur often enough are looked up in
         the long lists, by binary search.
         """
+        if not len(self.shingles):  # a family of few long sets can leave one of its indexes empty
+            return np.zeros(0, np.int64)
         needed = least_overlap(len(query))
         at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
         at = at[self.shingles[at] == query]
