@@ -106,7 +106,7 @@ def find_secrets(
     # Each owner counts once for a secret, however often it repeats it, before the secrets meet.
     uses = rows.where("kind >= 0").select("digest", "owner", "repository").distinct()
     spread = uses.groupBy("digest").agg(
-        F.approx_count_distinct("owner", 0.02).alias("owners"), F.approx_count_distinct("repository", 0.02).alias("repositories")
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
     # Rows without a secret get a key of their own, or all would meet in one task.
     placed = placed.withColumn("digest", F.coalesce("digest", F.col("row").cast("string")))
