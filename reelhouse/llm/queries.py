@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.archives import read_archives, write_archives
-from reelhouse.llm.common import read_input
+from reelhouse.llm.bpe import decode_ids, encode_text
+from reelhouse.llm.common import limit_batches, read_input
 from reelhouse.llm.decontamination import find_test_passages
+from reelhouse.llm.hard_negatives import mine_hard_negatives
 from reelhouse.llm.licenses import find_licenses
 from reelhouse.llm.line_dedup import remove_repeated_lines
 from reelhouse.llm.near_copies import find_near_copies
@@ -17,6 +19,8 @@ from reelhouse.llm.records import read_token_records, write_token_records
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import place_in_shards
 from reelhouse.llm.tokens import default_tokenizer
+from reelhouse.llm.vector_codes import compress_vectors
+from reelhouse.llm.vectors import whole_vectors
 from reelhouse.sources.snapshots import new_run_dir
 
 SHARDS = 16
@@ -131,3 +135,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return find_near_copies(read_input(spark, data_dir, "documents"))
+
+
+def reencoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents to token ids and decode these again: digests of both."""
+    limit_batches(spark)
+    tokenizer = default_tokenizer()
+    ids = read_input(spark, data_dir, "documents").select("doc_id", encode_text(F.col("text"), tokenizer).alias("ids"))
+    return ids.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that look almost like a true match, for every hundredth embedding.
+
+    Every seventh row first gets the next label, so that the table has labels that
+    don't follow from its vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = whole_vectors(read_input(spark, data_dir, "embeddings"), F.col("vec_id"), F.col("embedding"), 256, label=label)
+    return mine_hard_negatives(rows, "id % 100 = 0").select(
+        F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+        F.col("negative").alias("negative_id"), "positive_score", "negative_score",
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 hex digits, with what each code and each label loses."""
+    rows = whole_vectors(read_input(spark, data_dir, "embeddings"), F.col("vec_id"), F.col("embedding"), 4096, label=F.col("label"))
+    return compress_vectors(rows).select(F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
