@@ -9,9 +9,14 @@ def is_one_value(body: Column) -> Column:
     """True when the text is a single JSON value with nothing after it.
 
     Spark's JSON functions stop at the end of the first value, so the text is
-    read as the only element of an array.
+    read as the only element of an array. A bracket in the text could end that
+    array early, and what follows would go unseen. So an element is put after
+    the text as well, and both must be found.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), body, F.lit(end)))
+
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
 
 
 def json_keys(body: Column) -> Column:

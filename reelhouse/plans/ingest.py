@@ -3,8 +3,9 @@
 A batch is a contiguous range of list positions. Its saved responses are
 decoded once into *staged* hits and ratings; the batch then upserts the hits
 by ``tmdb_id`` (whole-row replace, ratings reset) and afterwards applies the
-ratings by exact returned title. Every run writes a new catalog snapshot and
-commits the next position only after the write (see ``CatalogStore``).
+ratings by exact returned title. Every batch becomes a catalog snapshot of its
+own, which stores only the rows that changed, and the next position is committed
+only after the write (see ``CatalogStore``).
 
 Staging is separated from merging so that a loop over many small batches
 decodes each JSON body exactly once: ``stage_lookups`` writes the staged
@@ -14,11 +15,15 @@ filter that skips unrelated row groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.history import batch_changes
 from reelhouse.operators.merge import enrich_by_title, upsert_movies
 from reelhouse.operators.responses import (
     REJECT_OUTCOMES,
@@ -30,7 +35,7 @@ from reelhouse.operators.responses import (
     search_outcome,
 )
 from reelhouse.schemas import RATING_COLUMNS, SEARCH_COLUMNS
-from reelhouse.sources.snapshots import CatalogStore, write_new
+from reelhouse.sources.snapshots import CatalogStore, Commit, write_new
 
 DEFAULT_BATCH_SIZE = 25
 
@@ -165,8 +170,22 @@ class BatchResult:
     ran: bool
 
 
-def _count(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])
+def apply_batches(store: CatalogStore, staged: Staged, batches: list[dict], next_is_size: bool = False) -> Commit:
+    """Apply ``batches`` in order, each the positions from ``start`` to before ``end``, and commit them together.
+
+    One pass finds what each of them changes, so the number of jobs doesn't grow
+    with the number of batches. Batches may overlap and come in any order of positions.
+    """
+    first = store.latest().run + 1
+    low, high = min(b["start"] for b in batches), max(b["end"] for b in batches)
+    ranges = store.spark.createDataFrame(
+        [(run, b["start"], b["end"] - 1) for run, b in enumerate(batches, first) if b["end"] > b["start"]],
+        "snapshot long, first long, last long",
+    )
+    covered = ranges.select("snapshot", F.explode(F.sequence("first", "last")).alias("pos"))
+    window = staged.between(low, high)
+    changes = batch_changes(store.read(), window.hits.join(covered, "pos"), window.ratings.join(covered, "pos"))
+    return store.append(changes, batches, next_is_size)
 
 
 def run_batch(
@@ -176,39 +195,22 @@ def run_batch(
     size: int = DEFAULT_BATCH_SIZE,
     start: int | None = None,
     quarantine_dir: str | None = None,
-    count_rows: bool = True,
 ) -> BatchResult:
     """Ingest one batch from the stored position (or ``start``) into ``store``.
 
-    Does nothing at or past the end of the list. Otherwise writes the new
-    catalog as a new snapshot, writes the batch's rejected responses to
-    ``quarantine_dir``, and then commits the next position. With
-    ``count_rows`` the row counts before and after are measured and kept in
-    the commit log; a long loop of batches can skip that extra scan.
+    Does nothing at or past the end of the list. Otherwise writes the batch's
+    rejected responses to ``quarantine_dir``, and then the rows that it changes,
+    its row counts and the next position.
     """
     begin = store.stored_position() if start is None else start
-    current = store.latest()
-    before = store.read()
-    rows_before = -1
-    if count_rows:
-        rows_before = int(current.info.get("rows", -1)) if current else 0
-        if rows_before < 0:
-            rows_before = _count(before)
     if begin >= total:
-        return BatchResult(before, begin, begin, rows_before, rows_before, False)
+        rows = store.read("tmdb_id").count()
+        return BatchResult(store.read(), begin, begin, rows, rows, False)
     end = min(begin + size, total)
-    batch = staged.between(begin, end)
-    run = current.run + 1 if current else 0
-    snapshot = store.write_snapshot(apply_batch(before, batch), run, end)
     if quarantine_dir is not None:
-        write_new(batch.rejects, quarantine_dir, f"run={run:010d}")
-    info = {"start": begin}
-    rows_after = -1
-    if count_rows:
-        rows_after = _count(before.sparkSession.read.parquet(snapshot))
-        info.update(rows_before=rows_before, rows=rows_after)
-    store.commit(snapshot, run, end, info)
-    return BatchResult(store.read(), begin, end, rows_before, rows_after, True)
+        write_new(staged.between(begin, end).rejects, quarantine_dir, f"from={begin:010d}")
+    batch = apply_batches(store, staged, [{"start": begin, "end": end}]).batches[0]
+    return BatchResult(store.read(), begin, end, batch["rows_before"], batch["rows_after"], True)
 
 
 def open_store(spark: SparkSession, root: str, movies: DataFrame | None = None) -> CatalogStore:
@@ -237,122 +239,131 @@ def progress_frame(spark: SparkSession, result: BatchResult, total_titles: int)
     )
 
 
+# Batches that are committed together: their positions and log entries pass through the driver.
+BATCHES_PER_COMMIT = 1000
+
+
 def ingest_all(
     store: CatalogStore,
     staged: Staged,
     total: int,
     size: int = DEFAULT_BATCH_SIZE,
     quarantine_dir: str | None = None,
-    batches_per_commit: int = 1,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
+    cursor: str = "position",
 ) -> DataFrame:
     """Run batches from the stored position until the list is consumed.
 
-    Batches of ``size`` positions apply in list order. Every
-    ``batches_per_commit`` batches the catalog is written as a new snapshot
-    and the next position is committed, so a stopped loop resumes at the
-    last commit. With more than one batch per commit, the batches of a
-    commit are applied in one pass by ``sequential_batches_closed_form``,
-    which gives exactly the rows of applying them one by one; only the
-    number of full catalog rewrites changes (one per commit instead of one
-    per batch). Rejected responses of all remaining positions are
-    quarantined once, up front, since staging already found them.
+    Batches of ``size`` positions apply in list order, each as a snapshot with its
+    own next position. Up to ``batches_per_commit`` of them are written together, so a stopped loop
+    resumes after the last group. Rejected responses of all remaining positions are
+    quarantined once, up front.
+
+    With ``cursor="row_count"`` each batch starts at the number of catalog rows
+    instead. Misses and repeated ids then make batches overlap, and the loop ends
+    with the first batch that adds no row. This needs a store that began empty.
     """
     if batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
+    if cursor not in ("position", "row_count"):
+        raise ValueError(f"unknown cursor: {cursor}")
     begin = store.stored_position()
     if quarantine_dir is not None and begin < total:
         write_new(staged.between(begin, total).rejects, quarantine_dir, f"from={begin:010d}")
-    span = size * batches_per_commit
-    while True:
-        start = store.stored_position()
-        if start >= total:
-            break
-        if batches_per_commit == 1:
-            run_batch(store, staged, total, size, count_rows=False)
-            continue
-        end = min(start + span, total)
-        current = store.latest()
-        run = current.run + 1 if current else 0
-        catalog = sequential_batches_closed_form(store.read(), staged.between(start, end), size, origin=start)
-        snapshot = store.write_snapshot(catalog, run, end)
-        store.commit(snapshot, run, end, {"start": start, "batches": -(-(end - start) // size)})
+    if cursor == "row_count":
+        path = write_new(row_count_runs(staged.hits, total, size), f"{store.root}/cursor", "runs")
+        runs = store.spark.read.schema(RUNS).parquet(path).where(F.col("run") > store.latest().run)
+        while group := runs.orderBy("run").limit(batches_per_commit).collect():
+            batches = [{"start": r.start, "end": min(r.start + size, total)} for r in group]
+            apply_batches(store, staged, batches, next_is_size=True)
+            runs = runs.where(F.col("run") > group[-1].run)
+        return store.read()
+    while (start := store.stored_position()) < total:
+        end = min(start + size * batches_per_commit, total)
+        apply_batches(store, staged, [{"start": at, "end": min(at + size, end)} for at in range(start, end, size)])
     return store.read()
 
 
 def backfill(store: CatalogStore, staged: Staged, total: int, quarantine_dir: str | None = None) -> DataFrame:
-    """The whole list as one batch: the bulk load for large lists."""
-    return run_batch(store, staged, total, size=max(total, 1), start=0, quarantine_dir=quarantine_dir).catalog
+    """The whole list as one batch, written as a full snapshot: the bulk load for large lists."""
+    if quarantine_dir is not None:
+        write_new(staged.rejects, quarantine_dir, "from=0000000000")
+    store.save(apply_batch(store.read(), staged), total)
+    return store.read()
 
 
-def sequential_batches_closed_form(
-    movies: DataFrame, staged: Staged, size: int, origin: int = 0
-) -> DataFrame:
-    """The catalog after all batches of ``size`` counted from position ``origin``, in one pass.
-
-    ``staged`` should hold only positions from ``origin`` on. Used to check
-    the batch loop, and by ``ingest_all`` to apply several batches per commit.
-    """
-    batch_of = F.floor((F.col("pos") - F.lit(origin)) / F.lit(size))
-    return apply_ordered_batches(
-        movies, staged.hits.withColumn("_batch", batch_of), staged.ratings.withColumn("_batch", batch_of)
-    )
+# Positions that one task follows the row-count rule through.
+CURSOR_BLOCK = 1 << 18
+RUNS = "run long, start long, rows_after long"
 
 
-def apply_ordered_batches(movies: DataFrame, hits: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The catalog after a sequence of batches, applied in one pass.
+def _follow(first_seen: np.ndarray, rows: int, start: int, stop: int, total: int, size: int) -> Iterator[tuple[int, int]]:
+    """Start and rows afterwards of each run that begins before ``stop``, up to the first that adds no row.
 
-    ``hits`` and ``ratings`` carry ``_batch``, any orderable key of the batch
-    that applies the row (a greater key applies later; a row applied by
-    several batches carries the last). Inside a batch every search upsert
-    comes before every rating update, and a higher position wins. So for
-    each id only its last hit matters, and for each title only its last
-    rating. That rating applies to a movie unless the movie's last hit came
-    in a later batch, which reset it.
+    ``first_seen`` holds the positions, in order, at which a new id first
+    stands, from a place that ``rows`` such positions precede.
     """
-    order = F.struct("_batch", "pos")
-    last_hit = hits.groupBy("tmdb_id").agg(
-        F.max_by(F.struct("_batch", *SEARCH_COLUMNS), order).alias("_h")
-    ).select("tmdb_id", "_h._batch", *[F.col(f"_h.{c}").alias(c) for c in SEARCH_COLUMNS])
-    last_rating = ratings.where(F.col("title").isNotNull()).groupBy("title").agg(
-        F.max_by(F.struct(F.col("_batch").alias("_rbatch"), *RATING_COLUMNS), order).alias("_r")
-    ).select("title", "_r._rbatch", *[F.col(f"_r.{c}").alias(f"_new_{c}") for c in RATING_COLUMNS])
-    untouched = movies.join(last_hit.select("tmdb_id"), "tmdb_id", "left_anti")
-    replaced = last_hit.select(
-        "tmdb_id", "_batch", *SEARCH_COLUMNS, *[F.lit(None).alias(c) for c in RATING_COLUMNS]
-    )
-    merged = untouched.unionByName(replaced, allowMissingColumns=True).join(last_rating, "title", "left")
-    applies = F.col("_rbatch").isNotNull() & (
-        F.col("_batch").isNull() | (F.col("_rbatch") >= F.col("_batch"))
-    )
-    out = merged.withColumns(
-        {c: F.when(applies, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in RATING_COLUMNS}
-    )
-    from reelhouse.operators.merge import conform_catalog
-
-    return conform_catalog(out)
-
-
-def row_count_cursor_runs(staged: Staged, total: int, size: int = DEFAULT_BATCH_SIZE) -> list[tuple[int, int, int]]:
-    """Replay the legacy rule where each run starts at the catalog's row count.
-
-    Starting from an empty catalog, the positions covered so far always form
-    a prefix of the list, so the row count after a run that ends at ``e`` is
-    the number of distinct hit ids first seen before ``e``. Each run is one
-    count over the per-id first positions. Stops before a run that would
-    start at or past the end, or at the same place as the previous run.
+    while start < min(stop, total):
+        after = rows + int(np.searchsorted(first_seen, min(start + size, total)))
+        yield start, after
+        if after <= start:
+            return
+        start = after
+
+
+def row_count_runs(hits: DataFrame, total: int, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Runs that each start at the catalog's row count, from an empty catalog: ``run``, ``start``, ``rows_after``.
+
+    What has been read is always the beginning of the list, so the row count
+    after a run that ends at ``e`` is the number of ids that first stand before
+    ``e``. It is at most ``e``, so a run enters the next block of positions within its
+    first ``size``. Each block therefore finds, for every such entry, where the runs
+    leave it and how many there are. The driver links these blocks, and the ones that
+    runs pass through then list them. The number of jobs doesn't depend on the list.
     """
-    first_seen = staged.hits.groupBy("tmdb_id").agg(F.min("pos").alias("first_pos")).persist()
-    runs = []
-    start, previous = 0, None
-    try:
-        while start < total and start != previous:
-            end = min(start + size, total)
-            rows_after = int(first_seen.where(F.col("first_pos") < F.lit(end)).count())
-            runs.append((len(runs) + 1, start, rows_after))
-            previous, start = start, rows_after
-    finally:
-        first_seen.unpersist()
-    return runs
+    spark = hits.sparkSession
+    block_size = max(CURSOR_BLOCK, size)
+    first_seen = hits.groupBy("tmdb_id").agg(F.min("pos").alias("pos")).where(F.col("pos") < total)
+    block = F.floor(F.col("pos") / block_size)
+    new_ids = dict(first_seen.groupBy(block.alias("block")).count().collect())
+    n_blocks = -(-total // block_size)
+    rows_before = [0]
+    for i in range(n_blocks):
+        rows_before.append(rows_before[-1] + new_ids.get(i, 0))
+    # A run that starts at the end of a block also reads the beginning of the next.
+    before = F.floor((F.col("pos") - size) / block_size)
+    placed = first_seen.select("pos", F.explode(F.array_distinct(F.array(block, F.greatest(before, F.lit(0))))).alias("block"))
+
+    def positions(table: pa.Table) -> tuple[int, np.ndarray]:
+        return table["block"][0].as_py(), np.sort(np.asarray(table["pos"]))
+
+    def exits(table: pa.Table) -> pa.Table:
+        at, seen = positions(table)
+        begin, out = at * block_size, []
+        for entry in range(begin, begin + size):
+            runs = list(_follow(seen, rows_before[at], entry, begin + block_size, total, size))
+            out.append({"block": at, "entry": entry, "runs": len(runs), "leaves": runs[-1][1] if runs and runs[-1][1] > runs[-1][0] else -1})
+        return pa.Table.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("block", "entry", "runs", "leaves")]))
+
+    links = {(r.block, r.entry): r for r in placed.groupBy("block").applyInArrow(exits, "block long, entry long, runs long, leaves long").collect()}
+    entries, start, run = {}, 0, 1
+    while 0 <= start < total:
+        link = links.get((start // block_size, start))
+        if link is None:  # no id first stands in this block
+            entries[start // block_size] = (start, run)
+            break
+        entries[link.block] = (start, run)
+        start, run = link.leaves, run + link.runs
+
+    def listed(table: pa.Table) -> pa.Table:
+        at, seen = positions(table)
+        start, run = entries[at]
+        runs = [(run + i, *r) for i, r in enumerate(_follow(seen, rows_before[at], start, (at + 1) * block_size, total, size))]
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*runs, strict=True)] or [pa.array([], pa.int64())] * 3, names=["run", "start", "rows_after"])
+
+    found = placed.where(F.col("block").isin(list(entries))).groupBy("block").applyInArrow(listed, RUNS)
+    last = [(run, start, start) for start, run in entries.values() if (start // block_size, start) not in links]
+    return found.unionByName(spark.createDataFrame(last, RUNS))
 
 
 def snapshot_diff(movies: DataFrame, hits: DataFrame) -> DataFrame:

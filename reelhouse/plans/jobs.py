@@ -461,30 +461,49 @@ def ingest_progress(spark: SparkSession, data_dir: str, size: int = ingest.DEFAU
     return ingest.progress_frame(spark, result, titles_count)
 
 
-# Batches applied per committed catalog snapshot in the full-list loop: one
-# snapshot per 1000 list positions at the default batch size of 25.
-BATCHES_PER_COMMIT = 40
-
-
 def ingest_all_batches(
-    spark: SparkSession,
-    data_dir: str,
-    size: int = ingest.DEFAULT_BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE, store_dir: str | None = None,
+    cursor: str = "position",
 ) -> DataFrame:
-    """Batches from the stored position until the list is consumed.
+    """Batches from the stored position until the list is consumed, each a catalog snapshot of its own.
 
-    Every batch keeps its own boundaries (a rating is reset by a hit of a
-    later batch), but the catalog is rewritten once per ``batches_per_commit``
-    batches rather than once per batch; ``batches_per_commit=1`` commits
-    every batch.
+    Goes on with the store at ``store_dir``, or starts a new one from the movies of ``data_dir``.
     """
-    root = new_run_dir(spark, "catalog")
-    requests, staged = _ingest_inputs(spark, data_dir, root)
-    store = ingest.open_store(spark, root, _t(spark, data_dir, "movies"))
-    total = ingest.list_length(requests)
-    return ingest.ingest_all(
-        store, staged, total, size, quarantine_dir=f"{root}/quarantine", batches_per_commit=batches_per_commit
+    return _ingest_list(spark, data_dir, size, store_dir, cursor=cursor).read()
+
+
+def _ingest_list(
+    spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE, store_dir: str | None = None,
+    empty: bool = False, cursor: str = "position",
+) -> CatalogStore:
+    """The store after all batches of the title list."""
+    root = store_dir or new_run_dir(spark, "catalog")
+    requests, staged = _ingest_inputs(spark, data_dir, new_run_dir(spark, "staged"))
+    store = ingest.open_store(spark, root, None if empty else _t(spark, data_dir, "movies"))
+    ingest.ingest_all(store, staged, ingest.list_length(requests), size, quarantine_dir=f"{root}/quarantine", cursor=cursor)
+    return store
+
+
+def ingest_by_row_count(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """The catalog that batches build from nothing if each starts at the catalog's row count."""
+    return _ingest_list(spark, data_dir, size, empty=True, cursor="row_count").read()
+
+
+def catalog_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Per movie, every batch of the title list that inserted or updated its row, with the row after it."""
+    return _ingest_list(spark, data_dir, store_dir=store_dir).history()
+
+
+def ingest_run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Finish the title list on the store at ``store_dir``, then list the progress of all its runs, earlier ones too.
+
+    ``remaining`` is the length of the list minus the catalog's rows, so it may end above or below zero.
+    """
+    store = _ingest_list(spark, data_dir, store_dir=store_dir)
+    total = ingest.list_length(_t(spark, data_dir, "title_requests"))
+    return store.run_log().select(
+        "run", "start", (F.col("end") - F.col("start")).alias("titles"), "rows_before", "rows_after",
+        (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), (F.lit(total) - F.col("rows_after")).alias("remaining"),
     )
 
 
@@ -541,10 +560,9 @@ def resume_after_failed_batch(
 
 
 def row_count_cursor_runs(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Runs of the legacy row-count resume rule from an empty catalog."""
+    """Runs of the rule that starts each run at the catalog's row count, from an empty catalog."""
     requests, staged = _ingest_inputs(spark, data_dir, new_run_dir(spark, "cursor_runs"))
-    runs = ingest.row_count_cursor_runs(staged, ingest.list_length(requests), size)
-    return spark.createDataFrame(runs, "run bigint, start bigint, rows_after bigint")
+    return ingest.row_count_runs(staged.hits, ingest.list_length(requests), size)
 
 
 def catalog_refresh_report(

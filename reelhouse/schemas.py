@@ -21,6 +21,15 @@ CATALOG_SCHEMA = T.StructType(
         T.StructField("omdb_vote_count", T.LongType()),
     ]
 )
+# Rows that ingest batches changed: the number of the batch, and the row after it.
+CHANGES_SCHEMA = T.StructType(
+    [
+        CATALOG_SCHEMA["tmdb_id"],
+        T.StructField("snapshot", T.LongType(), False),
+        T.StructField("change", T.StringType(), False),
+        *CATALOG_SCHEMA.fields[1:],
+    ]
+)
 CATALOG_COLUMNS = [f.name for f in CATALOG_SCHEMA.fields]
 SEARCH_COLUMNS = [
     "title",

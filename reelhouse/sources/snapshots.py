@@ -1,19 +1,22 @@
-"""Catalog storage as immutable parquet snapshots plus a commit log.
+"""Tables stored as immutable parquet snapshots plus a commit log.
 
 Parquet has no in-place update, and overwriting a folder while it is being
-read destroys it. The catalog therefore lives as a series of snapshots:
+read destroys it. A table therefore lives as a series of snapshots:
 
 - every write goes to a new folder ``snapshots/run=<run>-<token>``; Spark's
   committer marks it complete with ``_SUCCESS``;
 - only after that does a small log entry ``log/run=<run>.json`` record the
   run number, the next list position and the snapshot folder.
 
-The current catalog is the snapshot named by the newest log entry. A job
+The current table is the snapshot named by the newest log entry. A job
 that dies between the two steps leaves an orphan folder that is never read,
 so a half-applied batch is never visible and the stored position advances
 only after a complete write. Log entries are created exclusively, so two
 writers cannot both commit the same run.
 
+The catalog changes little from batch to batch. Its ingest batches store only the
+rows that they change (see ``CatalogStore``); each is still a snapshot that can be read.
+
 Folders are resolved through Hadoop's FileSystem API, so the same code works
 on a local disk, HDFS or an object store.
 """
@@ -25,8 +28,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.schemas import CATALOG_SCHEMA
+from reelhouse.operators.history import overlay
+from reelhouse.schemas import CATALOG_SCHEMA, CHANGES_SCHEMA
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -115,6 +120,9 @@ class Commit:
     next_pos: int
     snapshot: str
     info: dict
+    first_run: int = 0
+    changes: tuple[str, ...] = ()  # folders with changes since the snapshot, oldest first
+    batches: tuple[dict, ...] = ()
 
 
 def write_new(df: DataFrame, folder: str, name: str) -> str:
@@ -148,13 +156,18 @@ class SnapshotTable:
     def _log_path(self, run: int) -> str:
         return f"{self.log_dir}/run={run:010d}.json"
 
-    def latest(self) -> Commit | None:
-        """The newest committed snapshot, or None for an empty store."""
+    def latest(self, run: int | None = None) -> Commit | None:
+        """The newest commit (the one that holds ``run``, if given), or None for an empty store."""
         runs = sorted(n for n in list_names(self.spark, self.log_dir) if n.startswith("run="))
+        if run is not None:
+            runs = [n for n in runs if n <= f"run={run:010d}.json"]
         for name in reversed(runs):
             entry = json.loads(read_text(self.spark, f"{self.log_dir}/{name}"))
             if path_exists(self.spark, f"{entry['snapshot']}/{SUCCESS_MARKER}"):
-                return Commit(entry["run"], entry["next_pos"], entry["snapshot"], entry.get("info", {}))
+                return Commit(
+                    entry["run"], entry["next_pos"], entry["snapshot"], entry.get("info", {}),
+                    entry.get("first_run", entry["run"]), tuple(entry.get("changes", ())), tuple(entry.get("batches", ())),
+                )
         return None
 
     def stored_position(self) -> int:
@@ -201,14 +214,6 @@ class SnapshotTable:
         snapshot = self.write_snapshot(catalog, run, next_pos)
         return self.commit(snapshot, run, next_pos, info)
 
-    def mark(self, tag: str) -> None:
-        """Record that the unit of work named ``tag`` is complete."""
-        write_text_once(self.spark, f"{self.root}/marks/{tag}", "")
-
-    def marked(self, tag: str) -> bool:
-        """Whether ``mark(tag)`` has happened."""
-        return path_exists(self.spark, f"{self.root}/marks/{tag}")
-
     def create(self, initial: DataFrame | None = None) -> Commit:
         """Create the catalog when the store is empty; otherwise leave it untouched.
 
@@ -227,8 +232,81 @@ class SnapshotTable:
         return self.read()
 
 
+# A reader overlays the changes of at most so many commits. The next commit then starts from a full snapshot.
+MOST_CHANGES = 40
+
+
 class CatalogStore(SnapshotTable):
-    """The catalog: snapshots of the eleven catalog columns with a commit log."""
+    """The catalog, with every ingest batch as a snapshot of its own.
+
+    ``append`` commits one or more batches at once and writes only the rows that
+    they change. Each batch has its own number, start and next position in the
+    log, and ``read_at`` gives the catalog as the batch left it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, CATALOG_SCHEMA)
+
+    def read(self, *columns: str) -> DataFrame:
+        """The current catalog, optionally pruned."""
+        return self._read(self.latest(), None, *columns)
+
+    def read_at(self, run: int) -> DataFrame:
+        """The catalog after ``run``: 0 is the catalog that the store began with."""
+        return self._read(self.latest(run), run)
+
+    def _read(self, commit: Commit | None, run: int | None, *columns: str) -> DataFrame:
+        if commit is None:
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        df = self.spark.read.schema(self.schema).parquet(commit.snapshot)
+        if commit.changes:
+            changes = self.spark.read.schema(CHANGES_SCHEMA).parquet(*commit.changes)
+            df = overlay(df, changes if run is None else changes.where(F.col("snapshot") <= run))
+        return df.select(*columns) if columns else df
+
+    def append(self, changes: DataFrame, batches: list[dict], next_is_size: bool = False) -> Commit:
+        """Commit ``batches`` with the rows that they change (from ``batch_changes``).
+
+        Each batch names its ``start`` and ``end`` in the list, and may name more. The
+        next position after a batch is its end, or with ``next_is_size`` the number
+        of catalog rows. Nothing is visible before all is written.
+        """
+        current = self.latest()
+        rows = current.info.get("rows")
+        if rows is None:
+            rows = self.read("tmdb_id").count()
+        base, earlier = current.snapshot, current.changes
+        if len(earlier) >= MOST_CHANGES:
+            base, earlier = self.write_snapshot(self.read(), current.run), ()
+        first = current.run + 1
+        folder = write_new(changes.select(*CHANGES_SCHEMA.fieldNames()), f"{self.root}/changes", f"run={first:010d}")
+        written = self.spark.read.schema(CHANGES_SCHEMA).parquet(folder)
+        # One number for each batch of this commit.
+        added = dict(written.where("change = 'inserted'").groupBy("snapshot").count().collect())
+        log = []
+        for run, batch in enumerate(batches, first):
+            after = rows + added.get(run, 0)
+            position = after if next_is_size else batch["end"]
+            log.append(batch | {"run": run, "rows_before": rows, "rows_after": after, "next_pos": position})
+            rows = after
+        entry = {
+            "run": log[-1]["run"], "first_run": first, "next_pos": log[-1]["next_pos"], "snapshot": base,
+            "changes": [*earlier, folder], "wrote": folder, "info": {"rows": rows}, "batches": log,
+        }
+        if not write_text_once(self.spark, self._log_path(first), json.dumps(entry)):
+            raise RuntimeError(f"run {first} of {self.root} was already committed")
+        return self.latest()
+
+    def run_log(self) -> DataFrame:
+        """The log as a table, a row per batch: ``run``, ``start``, ``end``, ``next_pos``, ``rows_before``, ``rows_after``, ``file_id``."""
+        batch = "struct<run: long, start: long, end: long, next_pos: long, rows_before: long, rows_after: long, file_id: long>"
+        entries = self.spark.read.schema(f"batches array<{batch}>").json(self.log_dir)
+        return entries.select(F.inline("batches"))
+
+    def history(self) -> DataFrame:
+        """Every row that a batch changed, with the number of the batch in ``snapshot``."""
+        # One folder name for each commit.
+        folders = [r.wrote for r in self.spark.read.schema("wrote string").json(self.log_dir).where("wrote IS NOT NULL").collect()]
+        if not folders:
+            return self.spark.createDataFrame([], CHANGES_SCHEMA)
+        return self.spark.read.schema(CHANGES_SCHEMA).parquet(*folders)

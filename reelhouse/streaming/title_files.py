@@ -1,17 +1,16 @@
 """Ingest uploaded title-list files as a stream, one catalog batch per file.
 
 Files land in a folder as rows ``(file_id, file_name, arrived_at,
-first_pos, body)``. Each accepted file is one ingest batch over positions
-``first_pos .. first_pos + n - 1``, applied in arrival order (ties by file
-id), because a later batch overwrites what an earlier one wrote. The files
-of one micro-batch are applied together in one pass, so the catalog is
-rewritten once per micro-batch rather than once per file.
-
-Restart safety has three layers: the stream checkpoint records which input
-files were read; streaming ``dropDuplicates`` on ``file_id`` drops a
-redelivered file; and each applied file leaves a mark in the catalog store
-after its snapshot is committed, so a replayed micro-batch skips files whose
-output is already complete.
+first_pos, body)``. Each readable file is one ingest batch over positions
+``first_pos .. first_pos + n - 1``. Batches apply in arrival order (ties by file
+id), because a later one overwrites what an earlier one wrote.
+
+The stream reads each file once and lands a small row about it; its checkpoint
+records which input was read. When no input is left, the landed files that have
+no batch in the catalog's log yet are applied in order. So the result doesn't
+depend on how the stream split its input, redelivered files and replayed
+micro-batches add nothing, and a stopped run goes on with the next file. A file that
+turns up after later ones were applied is applied last.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans.ingest import Staged, apply_ordered_batches
+from reelhouse.plans.ingest import Staged, apply_batches
 from reelhouse.schemas import TITLE_LISTS_SCHEMA
-from reelhouse.sources.snapshots import CatalogStore, write_new
+from reelhouse.sources.snapshots import CatalogStore, path_exists, write_new
 from reelhouse.sources.title_files import with_parsed_titles
 from reelhouse.streaming.deltas import run_available
 
@@ -36,38 +35,20 @@ def read_title_file_stream(
     return reader.parquet(f"{folder}/title_lists*.parquet")
 
 
-def file_tag(file_id: int) -> str:
-    return f"file={file_id}"
+LANDED = "file_id long, arrived_at timestamp, first_pos long, n long"
+# Files that are applied together: one small row for each passes through the driver.
+FILES_AT_ONCE = 1000
 
 
-def apply_files(store: CatalogStore, staged: Staged, files: list) -> None:
-    """Apply the batches of ``files`` (in the given order) and commit one snapshot.
-
-    Each file is the batch of positions ``first_pos .. first_pos + n - 1``.
-    A position carries the arrival key of the last file covering it, and
-    ``apply_ordered_batches`` gives the rows of running the files one by one
-    while rewriting the catalog once. The stored position becomes the end of
-    the last file, as after the last of those runs.
-    """
-    spark = store.spark
-    ranges = spark.createDataFrame(
-        [(i, row.first_pos, row.first_pos + row.n) for i, row in enumerate(files)],
-        "_batch long, first_pos long, end_pos long",
-    )
-    covered = ranges.select(
-        F.explode(F.sequence("first_pos", F.col("end_pos") - 1)).alias("pos"), "_batch"
-    ).groupBy("pos").agg(F.max("_batch").alias("_batch"))
-    low = min(row.first_pos for row in files)
-    high = max(row.first_pos + row.n for row in files)
-    window = staged.between(low, high)
-    hits = window.hits.join(covered, "pos")
-    ratings = window.ratings.join(covered, "pos")
-    current = store.latest()
-    run = current.run + 1 if current else 0
-    last = files[-1]
-    end = last.first_pos + last.n
-    snapshot = store.write_snapshot(apply_ordered_batches(store.read(), hits, ratings), run, end)
-    store.commit(snapshot, run, end, {"start": last.first_pos, "files": len(files)})
+def apply_landed(store: CatalogStore, staged: Staged, landed: DataFrame) -> None:
+    """Apply all ``landed`` files (file_id, arrived_at, first_pos, n) that the store's log doesn't name, in arrival order."""
+    files = landed.dropDuplicates(["file_id"])
+    while True:
+        done = store.run_log().select("file_id").where("file_id IS NOT NULL")
+        group = files.join(done, "file_id", "left_anti").orderBy("arrived_at", "file_id").limit(FILES_AT_ONCE).collect()
+        if not group:
+            return
+        apply_batches(store, staged, [{"start": r.first_pos, "end": r.first_pos + r.n, "file_id": r.file_id} for r in group])
 
 
 def ingest_title_files(
@@ -81,37 +62,25 @@ def ingest_title_files(
     """Consume every available title file into ``store``; return the final catalog.
 
     ``staged`` holds the decoded lookups of every position, sorted by
-    position, so each file's batch reads only its own range. Unreadable
+    position, so each group of files reads only its own range. Unreadable
     files are written to ``state_dir/quarantine`` with their reason.
     """
     stream = read_title_file_stream(spark, folder, max_files_per_trigger).dropDuplicates(["file_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         files = with_parsed_titles(batch).select(
-            "file_id", "file_name", "first_pos", "arrived_at", F.size("titles").alias("n"), "reject_reason"
+            "file_id", "file_name", "arrived_at", "first_pos", F.size("titles").cast("long").alias("n"), "reject_reason"
         ).persist()
         try:
-            write_new(
-                files.where(F.col("reject_reason").isNotNull()).select("file_id", "file_name", "reject_reason"),
-                f"{state_dir}/quarantine",
-                f"batch={batch_id:012d}",
-            )
-            # One small metadata row per accepted file of this micro-batch;
-            # the bodies themselves never leave the executors.
-            accepted = (
-                files.where(F.col("reject_reason").isNull())
-                .select("file_id", "first_pos", "arrived_at", "n")
-                .orderBy("arrived_at", "file_id")
-                .collect()
-            )
+            name = f"batch={batch_id:012d}"
+            rejected = files.where(F.col("reject_reason").isNotNull())
+            write_new(rejected.select("file_id", "file_name", "reject_reason"), f"{state_dir}/quarantine", name)
+            accepted = files.where(F.col("reject_reason").isNull())
+            write_new(accepted.select("file_id", "arrived_at", "first_pos", "n"), f"{state_dir}/landed", name)
         finally:
             files.unpersist()
-        pending = [row for row in accepted if not store.marked(file_tag(row.file_id))]
-        work = [row for row in pending if row.n > 0]
-        if work:
-            apply_files(store, staged, work)
-        for row in pending:
-            store.mark(file_tag(row.file_id))
-
-    run_available(stream, handle, f"{state_dir}/checkpoint")
+
+    run_available(stream, land, f"{state_dir}/checkpoint")
+    if path_exists(spark, f"{state_dir}/landed"):
+        apply_landed(store, staged, spark.read.schema(LANDED).option("recursiveFileLookup", "true").parquet(f"{state_dir}/landed"))
     return store.read()

@@ -104,21 +104,16 @@ def test_two_batches_reset_the_replaced_rating(spark, scratch, fixture):
     rating, popularity, years = analyses(catalog, genres)
     assert rating == [("Action", 8.0), ("Science Fiction", 8.0), ("Drama", 8.1)]
     assert popularity == [("Science Fiction", 5.0), ("Crime", 13.0), ("Drama", 17.67), ("Action", 18.0)]
-    assert rows(ingest.sequential_batches_closed_form(empty, staged, 7)) == rows(catalog)
-
-
-def rows(df):
-    return sorted(map(str, df.collect()))
 
 
 def test_row_count_cursor_stalls_and_stored_position_finishes(spark, scratch, fixture):
     staged, empty, genres = fixture
-    runs = ingest.row_count_cursor_runs(staged, 8, 3)
-    assert [start for _, start, _ in runs] == [0, 2, 4, 6]
-    assert runs[-1][2] == 6
+    runs = ingest.row_count_runs(staged.hits, 8, 3).orderBy("run").collect()
+    assert [r.start for r in runs] == [0, 2, 4, 6]
+    assert runs[-1].rows_after == 6
     store = ingest.open_store(spark, scratch, empty)
     starts = []
     while store.stored_position() < 8:
         starts.append(store.stored_position())
-        ingest.run_batch(store, staged, 8, 3, count_rows=False)
+        ingest.run_batch(store, staged, 8, 3)
     assert starts == [0, 3, 6] and store.stored_position() == 8

@@ -1,69 +1,135 @@
-"""Batch ingest: the loop, its closed form, resume and the snapshot store."""
+"""Batch ingest: each batch against a plain replay, resume, and the catalog store."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import normalise, rows_of
 from reelhouse.plans import ingest
-from reelhouse.sources.snapshots import CatalogStore
+from reelhouse.sources.snapshots import CatalogStore, write_new
 from reelhouse.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, small_dir):
+def inputs(spark, small_dir, tmp_path_factory):
     requests = read_table(spark, small_dir, "title_requests")
     staged = ingest.stage_lookups(
         requests, read_table(spark, small_dir, "search_responses"), read_table(spark, small_dir, "rating_responses")
     )
+    staged = ingest.materialize_staged(staged, str(tmp_path_factory.mktemp("staged")))
     movies = read_table(spark, small_dir, "movies")
     return requests, staged, movies, ingest.list_length(requests)
 
 
-@pytest.mark.parametrize("size", [25, 60])
-def test_batch_loop_equals_closed_form(spark, scratch, inputs, size):
-    requests, staged, movies, total = inputs
-    staged = ingest.materialize_staged(staged, f"{scratch}/staged")
-    store = ingest.open_store(spark, f"{scratch}/catalog", movies)
-    looped = ingest.ingest_all(store, staged, total, size)
-    closed = ingest.sequential_batches_closed_form(movies, staged, size)
-    assert rows_of(looped) == rows_of(closed)
-    assert store.stored_position() == total
-    assert looped.select("tmdb_id").distinct().count() == looped.count()
+def snapshots(inputs, batches, movies=None) -> list[dict]:
+    """The catalog before and after each batch, by plain replay: id -> row, in the order of the catalog's columns."""
+    staged = inputs[1]
+    hits, ratings = ({r.pos: r for r in df.collect()} for df in (staged.hits, staged.ratings))
+    catalog = {r.tmdb_id: normalise(tuple(r)) for r in (movies.collect() if movies is not None else [])}
+    out = [dict(catalog)]
+    for start, end in batches:
+        for pos in range(start, end):
+            if hit := hits.get(pos):
+                catalog[hit.tmdb_id] = (*normalise(tuple(hit)[1:]), None, None, None)
+        for pos in range(start, end):
+            rating = ratings.get(pos)
+            for key, row in catalog.items():
+                if rating and row[1] == rating.title:
+                    catalog[key] = (*row[:8], *normalise(tuple(rating)[2:]))
+        out.append(dict(catalog))
+    return out
+
+
+def in_rows(catalog: dict) -> list[tuple]:
+    return sorted(catalog.values())
+
+
+def by_id(df) -> list[tuple]:
+    return sorted(rows_of(df))
 
 
-@pytest.mark.parametrize("per_commit", [3, 40])
-def test_grouped_commits_equal_batch_by_batch(spark, scratch, inputs, per_commit):
+def ranges(total: int, size: int, start: int = 0) -> list[tuple[int, int]]:
+    return [(at, min(at + size, total)) for at in range(start, total, size)]
+
+
+@pytest.mark.parametrize(("size", "per_commit"), [(25, 1000), (60, 2)])
+def test_every_batch_is_a_snapshot_that_stores_only_changes(spark, scratch, inputs, size, per_commit):
+    requests, staged, movies, total = inputs
+    expected = snapshots(inputs, ranges(total, size), movies)
+    store = ingest.open_store(spark, f"{scratch}/catalog", movies)
+    ingest.ingest_all(store, staged, total, size, batches_per_commit=per_commit)
+    assert store.stored_position() == total and store.latest().run == len(expected) - 1
+    for run in {0, 1, 2, len(expected) // 2, len(expected) - 1}:
+        assert by_id(store.read_at(run)) == in_rows(expected[run])
+    changes = {(r.tmdb_id, r.snapshot): (r.change, normalise((r.tmdb_id, *r[3:]))) for r in store.history().collect()}
+    assert changes == {
+        (key, run): ("updated" if key in before else "inserted", row)
+        for run, (before, after) in enumerate(zip(expected, expected[1:], strict=False), 1)
+        for key, row in after.items() if before.get(key) != row
+    }
+    log = store.run_log().orderBy("run").collect()
+    assert [(r.start, r.next_pos) for r in log] == ranges(total, size)
+    assert [r.rows_after for r in log] == [len(c) for c in expected[1:]]
+    assert [r.rows_before for r in log] == [len(c) for c in expected[:-1]]
+
+
+def test_batches_may_overlap_and_come_in_any_order(spark, scratch, inputs):
     requests, staged, movies, total = inputs
-    staged = ingest.materialize_staged(staged, f"{scratch}/staged")
-    one_by_one = ingest.ingest_all(ingest.open_store(spark, f"{scratch}/single", movies), staged, total, 25)
-    store = ingest.open_store(spark, f"{scratch}/grouped", movies)
-    grouped = ingest.ingest_all(store, staged, total, 25, batches_per_commit=per_commit)
-    assert rows_of(grouped) == rows_of(one_by_one)
-    assert store.stored_position() == total
-    assert store.latest().run == -(-total // (25 * per_commit))
+    third = total // 3
+    batches = [(third, 2 * third), (0, third + 5), (2 * third - 3, total), (1, 5), (7, 7), (0, total)]
+    store = ingest.open_store(spark, f"{scratch}/catalog", movies)
+    ingest.apply_batches(store, staged, [{"start": a, "end": b} for a, b in batches])
+    for run, expected in enumerate(snapshots(inputs, batches, movies)):
+        assert by_id(store.read_at(run)) == in_rows(expected)
 
 
-def test_grouped_commits_resume_off_batch_grid(spark, scratch, inputs):
-    # A store that stopped at position 30 resumes with batches 30..54, 55..79, ...
+def test_many_commits_fold_into_a_full_snapshot(spark, scratch, inputs, monkeypatch):
     requests, staged, movies, total = inputs
-    single = ingest.open_store(spark, f"{scratch}/single", movies)
-    grouped = ingest.open_store(spark, f"{scratch}/grouped", movies)
-    for store in (single, grouped):
-        ingest.run_batch(store, staged, total, 30)
-    one_by_one = ingest.ingest_all(single, staged, total, 25)
-    in_groups = ingest.ingest_all(grouped, staged, total, 25, batches_per_commit=4)
-    assert rows_of(in_groups) == rows_of(one_by_one)
+    monkeypatch.setattr("reelhouse.sources.snapshots.MOST_CHANGES", 2)
+    store = ingest.open_store(spark, f"{scratch}/catalog", movies)
+    expected = snapshots(inputs, ranges(total, 60), movies)
+    ingest.ingest_all(store, staged, total, 60, batches_per_commit=1)
+    assert len(store.latest().changes) <= 2
+    for run in range(len(expected)):
+        assert by_id(store.read_at(run)) == in_rows(expected[run])
 
 
 def test_loop_resumes_from_stored_position(spark, scratch, inputs):
+    # A store that stopped at position 30 goes on with batches 30..54, 55..79, ...
     requests, staged, movies, total = inputs
     store = ingest.open_store(spark, f"{scratch}/catalog", movies)
-    ingest.run_batch(store, staged, total, 25)
-    ingest.run_batch(store, staged, total, 25)
-    assert store.stored_position() == 50
-    resumed = ingest.ingest_all(store, staged, total, 25)
-    fresh = ingest.ingest_all(ingest.open_store(spark, f"{scratch}/fresh", movies), staged, total, 25)
-    assert rows_of(resumed) == rows_of(fresh)
+    ingest.run_batch(store, staged, total, 30)
+    assert store.stored_position() == 30
+    resumed = ingest.ingest_all(CatalogStore(spark, f"{scratch}/catalog"), staged, total, 25)
+    assert by_id(resumed) == in_rows(snapshots(inputs, [(0, 30), *ranges(total, 25, 30)], movies)[-1])
+
+
+@pytest.mark.parametrize("size", [10, 25])
+def test_row_count_cursor_follows_real_runs(spark, scratch, inputs, monkeypatch, size):
+    requests, staged, movies, total = inputs
+    batches, start, rows = [], 0, -1
+    while start < total and start != rows:
+        batches.append((start, min(start + size, total)))
+        rows, start = start, len(snapshots(inputs, batches)[-1])
+    for block in (1 << 18, 40):
+        monkeypatch.setattr(ingest, "CURSOR_BLOCK", block)
+        runs = ingest.row_count_runs(staged.hits, total, size).orderBy("run").collect()
+        catalogs = snapshots(inputs, batches)
+        assert [tuple(r) for r in runs] == [(i + 1, a, len(catalogs[i + 1])) for i, (a, _) in enumerate(batches)]
+    store = ingest.open_store(spark, f"{scratch}/empty")
+    final = ingest.ingest_all(store, staged, total, size, cursor="row_count", batches_per_commit=4)
+    assert by_id(final) == in_rows(catalogs[-1])
+    assert store.stored_position() == len(catalogs[-1])
+
+
+def test_row_count_runs_over_a_list_that_never_stalls(spark, monkeypatch):
+    """Made-up hits: every position has a new id but for a gap that stops the runs, or none."""
+    monkeypatch.setattr(ingest, "CURSOR_BLOCK", 100)
+    hits = spark.range(1000).selectExpr("id AS pos", "id AS tmdb_id")
+    runs = ingest.row_count_runs(hits, 1000, 25).orderBy("run").collect()
+    assert [tuple(r) for r in runs] == [(i + 1, 25 * i, 25 * i + 25) for i in range(40)]
+    gap = ingest.row_count_runs(hits.where("pos < 400"), 1000, 25).orderBy("run").collect()
+    assert [tuple(r) for r in gap[-2:]] == [(16, 375, 400), (17, 400, 400)]
+    assert ingest.row_count_runs(hits.limit(0), 0, 25).count() == 0
+    assert [tuple(r) for r in ingest.row_count_runs(hits.limit(0), 10, 25).collect()] == [(1, 0, 0)]
 
 
 def test_replaying_a_batch_changes_nothing(spark, scratch, inputs):
@@ -105,24 +171,6 @@ def test_nothing_happens_past_the_end(spark, scratch, inputs):
     assert not result.ran and store.latest().run == 0
 
 
-def test_row_count_cursor_matches_a_replay_of_real_runs(spark, scratch, inputs):
-    requests, staged, movies, total = inputs
-    store = CatalogStore(spark, f"{scratch}/empty")
-    store.create()
-    expected, previous = [], None
-    start = 0
-    while start < total and start != previous:
-        end = min(start + 25, total)
-        hits = staged.hits.where((F.col("pos") >= start) & (F.col("pos") < end))
-        from reelhouse.operators.merge import upsert_movies
-
-        store.save(upsert_movies(store.read(), hits), end)
-        rows_after = store.read().count()
-        expected.append((len(expected) + 1, start, rows_after))
-        previous, start = start, rows_after
-    assert ingest.row_count_cursor_runs(staged, total, 25) == expected
-
-
 def test_store_never_reads_an_uncommitted_snapshot(spark, scratch):
     store = CatalogStore(spark, f"{scratch}/store")
     store.create()
@@ -133,30 +181,25 @@ def test_store_never_reads_an_uncommitted_snapshot(spark, scratch):
     assert store.read().count() == 0
 
 
-def test_files_applied_together_equal_one_by_one(spark, scratch, inputs):
-    # File ranges arrive out of list order and overlap, as late or re-cut uploads would.
-    from collections import namedtuple
-
-    from reelhouse.streaming.title_files import apply_files
+def test_log_covers_runs_that_only_knew_the_store(spark, small_dir, scratch, inputs):
+    from reelhouse.plans import jobs
 
     requests, staged, movies, total = inputs
-    staged = ingest.materialize_staged(staged, f"{scratch}/staged")
-    File = namedtuple("File", "first_pos n")
-    third = max(total // 3, 1)
-    files = [File(third, third), File(0, third + 5), File(2 * third - 3, total - 2 * third + 3), File(1, 4)]
-    single = ingest.open_store(spark, f"{scratch}/single", movies)
-    for f in files:
-        ingest.run_batch(single, staged, f.first_pos + f.n, size=f.n, start=f.first_pos, count_rows=False)
-    together = ingest.open_store(spark, f"{scratch}/together", movies)
-    apply_files(together, staged, files)
-    assert rows_of(together.read()) == rows_of(single.read())
-    assert together.stored_position() == single.stored_position() == 5
-    assert together.latest().run == 1
+    jobs.ingest_next_batch(spark, small_dir, store_dir=f"{scratch}/store")
+    # This run stops after writing its changes, before its commit.
+    store = CatalogStore(spark, f"{scratch}/store")
+    write_new(store.history(), f"{scratch}/store/changes", "run=0000000002")
+    log = jobs.ingest_run_log(spark, small_dir, store_dir=f"{scratch}/store").orderBy("run").collect()
+    assert [r.run for r in log] == list(range(1, len(log) + 1))
+    assert sum(r.titles for r in log) == total and log[0].rows_before == movies.count()
+    assert all(a.rows_after == b.rows_before for a, b in zip(log, log[1:], strict=False))
+    assert all(r.remaining == total - r.rows_after and r.rows_added == r.rows_after - r.rows_before for r in log)
+    again = jobs.ingest_run_log(spark, small_dir, store_dir=f"{scratch}/store")
+    assert again.count() == len(log)
 
 
 def test_runs_on_one_store_continue_where_the_last_stopped(spark, small_dir, scratch):
     from reelhouse.plans import jobs
-    from reelhouse.sources.snapshots import CatalogStore
 
     positions = []
     for _ in range(2):
