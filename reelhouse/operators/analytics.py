@@ -144,3 +144,73 @@ def releases_per_year_by_genre(movies: DataFrame, genres: DataFrame) -> DataFram
         .groupBy("genre_name", "year")
         .agg(F.count(F.lit(1)).alias("releases"))
     )
+
+
+def top_movies_by_genre(movies: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated movies of each genre name: ``genre_name``, ``rank`` and the movie.
+
+    More votes win a tie (no vote count comes last), then the smaller id. A movie
+    counts once per name, also if its list repeats an id or has several ids of
+    that name: of the ids with one name, the pair with the smallest in the list is
+    kept, which needs no shuffle. Each task keeps ``k`` rows per genre before the shuffle.
+    """
+    ids = named_genres(genres).where(F.col("genre_name").isNotNull()).distinct().groupBy("genre_name").agg(
+        F.sort_array(F.collect_list("genre_id")).alias("_ids")
+    )
+    names = ids.select("genre_name", F.posexplode("_ids").alias("_at", "genre_id"), F.slice("_ids", 1, F.col("_at")).alias("_smaller"))
+    rated = movies.where(F.col("omdb_rating").isNotNull() & ~F.isnan("omdb_rating"))
+    once = rated.withColumn("_listed", F.array_distinct("genre_ids"))
+    pairs = once.select("tmdb_id", "title", "omdb_rating", "omdb_vote_count", "_listed", F.explode("_listed").alias("genre_id"))
+    named = pairs.join(names, "genre_id").where(F.size(F.array_intersect("_listed", "_smaller")) == 0)
+    order = Window.partitionBy("genre_name").orderBy(F.desc("omdb_rating"), F.desc_nulls_last("omdb_vote_count"), "tmdb_id")
+    return named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k).select(
+        "genre_name", "rank", "tmdb_id", "title", "omdb_rating", "omdb_vote_count"
+    )
+
+
+# Ratings as exact decimals; the sum of the products of ten billion pairs fits.
+RATING_TYPE = "decimal(13,6)"
+
+
+def compare_rating_sources(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre name, how far both ratings of the same movies agree: ``pairs``, ``mean_difference``, ``correlation``.
+
+    Movies need two finite ratings, and a search rating without votes is none. Each
+    counts once per element of its genre list. The correlation is NULL if one of
+    the ratings never varies.
+
+    Ratings are first taken relative to their mean in the genre, then multiplied
+    and summed as decimals with six digits after the point. So neither the
+    spread of rows over tasks nor a constant added to all ratings changes the result.
+    Ratings of ten million or more leave their genre without figures but ``pairs``.
+    """
+    def finite(c: str):
+        return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < float("inf"))
+
+    voted = ~F.col("tmdb_vote_count").eqNullSafe(F.lit(0).cast("long"))
+    rated = movies.where(finite("tmdb_rating") & finite("omdb_rating") & voted)
+    pairs = explode_genres(rated, "tmdb_rating", "omdb_rating")
+    named = join_genre_names(pairs, genres).where(F.col("genre_name").isNotNull()).select(
+        "genre_name", F.col("tmdb_rating").try_cast(RATING_TYPE).alias("x"), F.col("omdb_rating").try_cast(RATING_TYPE).alias("y")
+    )
+
+    def exact_sum(value):
+        return F.when(F.count(value) == F.count(F.lit(1)), F.sum(value)).cast("double")
+
+    means = named.groupBy("genre_name").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (exact_sum(F.col("y") - F.col("x")) / F.count(F.lit(1))).alias("mean_difference"),
+        *[(exact_sum(F.col(c)) / F.count(F.lit(1))).cast(RATING_TYPE).alias(f"_{c}") for c in "xy"],
+        *[(F.min(c) < F.max(c)).alias(f"_{c}_varies") for c in "xy"],
+    )
+    x, y = F.col("x") - F.col("_x"), F.col("y") - F.col("_y")
+    sums = named.join(means.select("genre_name", "_x", "_y"), "genre_name").groupBy("genre_name").agg(
+        F.count(F.lit(1)).alias("_n"), *[
+            F.sum(value).cast("double").alias(name)
+            for name, value in (("_sx", x), ("_sy", y), ("_xx", x * x), ("_yy", y * y), ("_xy", x * y))
+        ]
+    )
+    n = F.col("_n")
+    spread = F.sqrt((F.col("_xx") - F.col("_sx") ** 2 / n) * (F.col("_yy") - F.col("_sy") ** 2 / n))
+    correlation = F.when(F.col("_x_varies") & F.col("_y_varies"), (F.col("_xy") - F.col("_sx") * F.col("_sy") / n) / spread)
+    return means.join(sums, "genre_name", "left").select("genre_name", "pairs", "mean_difference", correlation.alias("correlation"))

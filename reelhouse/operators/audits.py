@@ -11,9 +11,8 @@ from reelhouse.functions.text import extract_year
 from reelhouse.operators.analytics import explode_genres, named_genres
 from reelhouse.operators.merge import standard_genres
 from reelhouse.operators.responses import (
-    choose_attempt,
-    decode_rating,
-    decode_search,
+    chosen_rating,
+    chosen_search,
     reject_summary,
     valid_search_hits,
 )
@@ -145,7 +144,7 @@ def unmatched_ratings(rating_responses: DataFrame, movies: DataFrame) -> DataFra
     ``case_only`` tells whether the title would match after lower-casing and
     trimming both sides. Both lookups are joins on distinct catalog titles.
     """
-    ratings = decode_rating(choose_attempt(rating_responses)).where(
+    ratings = chosen_rating(rating_responses).where(
         F.col("parsed") & ~F.col("miss")
     ).select("pos", "title")
     titles = movies.select("title").distinct()
@@ -176,7 +175,7 @@ def lookup_hit_rates(
 ) -> DataFrame:
     """Per watch list: positions with a search hit, a rating find, both, and the hit rate."""
     hits = valid_search_hits(search_responses).select("pos", F.lit(True).alias("_hit"))
-    finds = decode_rating(choose_attempt(rating_responses)).where(
+    finds = chosen_rating(rating_responses).where(
         F.col("parsed") & ~F.col("miss")
     ).select("pos", F.lit(True).alias("_find"))
     joined = title_requests.select("pos", "list_name").join(hits, "pos", "left").join(finds, "pos", "left")
@@ -222,7 +221,7 @@ def search_title_mismatch(search_responses: DataFrame) -> DataFrame:
     from reelhouse.operators.titles import normalized_lookup
 
     hits = (
-        decode_search(choose_attempt(search_responses))
+        chosen_search(search_responses)
         .where((F.col("kind") == "hits") & F.col("hit.title").isNotNull())
         .select("pos", "query_title", F.col("hit.title").alias("hit_title"), F.col("hit.id").alias("tmdb_id"))
     )
@@ -250,11 +249,11 @@ def popularity_history(search_responses: DataFrame) -> DataFrame:
     """
     from reelhouse.schemas import SEARCH_BODY_SCHEMA
 
-    rows = search_responses.where(F.col("error").isNull()).dropDuplicates(["pos", "attempt"])
-    obs = rows.select(
-        "pos",
-        "fetched_at",
-        F.posexplode(F.from_json("body", SEARCH_BODY_SCHEMA)["results"]).alias("rank", "hit"),
+    results = F.from_json("body", SEARCH_BODY_SCHEMA)["results"]
+    seen = F.transform(results, lambda hit: F.struct(hit["id"].alias("id"), hit["popularity"].alias("popularity")))
+    rows = search_responses.where(F.col("error").isNull()).select("pos", "attempt", "fetched_at", seen.alias("seen"))
+    obs = rows.dropDuplicates(["pos", "attempt"]).select(
+        "pos", "fetched_at", F.posexplode("seen").alias("rank", "hit")
     ).select(
         F.col("hit.id").alias("tmdb_id"),
         F.col("hit.popularity").alias("popularity"),

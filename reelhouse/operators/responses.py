@@ -1,9 +1,10 @@
 """Saved lookup responses: choose an attempt, decode, classify, validate.
 
 Each source has one row per fetch attempt (``pos``, ``attempt``,
-``fetched_at``, ``body``, ``error``). Retries and redelivered copies are
-collapsed per position first; bodies are decoded with explicit schemas.
-All choices are per ``pos`` and are made by aggregation, so copies of one
+``fetched_at``, ``body``, ``error``). Bodies are decoded with explicit schemas
+where they are read, so that a shuffle moves a few typed fields and never a body,
+unless the result has bodies. Then retries and redelivered copies are
+collapsed per position. All choices are made by aggregation, so copies of one
 position are folded map-side before they reach a shuffle.
 """
 
@@ -17,7 +18,7 @@ from reelhouse.schemas import RATING_BODY_SCHEMA, SEARCH_BODY_SCHEMA
 RESPONSE_COLUMNS = ["pos", "query_title", "attempt", "fetched_at", "body", "error"]
 
 
-def _attempt_rank() -> Column:
+def _attempt_rank(fields: list[str]) -> Column:
     """Orders a position's attempts: the greatest is the one to use.
 
     Error-free beats failed, then the highest attempt, then the latest fetch;
@@ -28,7 +29,7 @@ def _attempt_rank() -> Column:
         F.col("error").isNull().alias("ok"),
         F.col("attempt").alias("attempt_rank"),
         F.col("fetched_at").alias("fetched_rank"),
-        F.struct(*RESPONSE_COLUMNS).alias("row"),
+        F.struct(*fields).alias("row"),
     )
 
 
@@ -37,8 +38,9 @@ def choose_attempt(
     usable_only: bool = True,
     count_attempts: bool = False,
     count_rows: bool = False,
+    fields: list[str] = RESPONSE_COLUMNS,
 ) -> DataFrame:
-    """One row per ``pos``: its latest error-free attempt.
+    """One row per ``pos``: the ``fields`` of its latest error-free attempt.
 
     With ``usable_only=False`` a position whose attempts all failed keeps its
     latest failed attempt. ``count_attempts`` adds ``attempts``, the number of
@@ -49,10 +51,10 @@ def choose_attempt(
     aggregation folds redelivered copies inside each map task, so a position
     with a huge number of copies ships one row per task through the shuffle.
     """
-    rows = responses.select(*RESPONSE_COLUMNS)
+    rows = responses
     if usable_only:
         rows = rows.where(F.col("error").isNull())
-    aggs = [F.max(_attempt_rank()).alias("_best")]
+    aggs = [F.max(_attempt_rank(fields)).alias("_best")]
     extra = []
     if count_attempts:
         aggs.append(F.count_distinct("attempt").alias("attempts"))
@@ -61,10 +63,10 @@ def choose_attempt(
         aggs.append(F.count(F.lit(1)).alias("rows"))
         extra.append("rows")
     best = rows.groupBy("pos").agg(*aggs)
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in RESPONSE_COLUMNS], *extra)
+    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in fields], *extra)
 
 
-def decode_search(chosen: DataFrame) -> DataFrame:
+def decode_search(responses: DataFrame) -> DataFrame:
     """Adds ``kind``, ``n_results`` and ``hit`` (element 0 of ``results``).
 
     ``kind`` is failed, not_json, no_results_key, null_results, empty_results
@@ -81,7 +83,7 @@ def decode_search(chosen: DataFrame) -> DataFrame:
         .otherwise(F.lit("hits"))
     )
     return (
-        chosen.withColumn("_results", results)
+        responses.withColumn("_results", results)
         .withColumn("kind", kind)
         .withColumn(
             "n_results",
@@ -92,10 +94,15 @@ def decode_search(chosen: DataFrame) -> DataFrame:
     )
 
 
+def chosen_search(search_responses: DataFrame, usable_only: bool = True) -> DataFrame:
+    """The decoded search attempt that each position should use (see ``choose_attempt``), without its body."""
+    fields = ["pos", "query_title", "error", "kind", "n_results", "hit"]
+    return choose_attempt(decode_search(search_responses), usable_only, fields=fields)
+
+
 def classify_search_bodies(search_responses: DataFrame) -> DataFrame:
     """Per position: how its chosen search response reads."""
-    chosen = choose_attempt(search_responses, usable_only=False)
-    return decode_search(chosen).select("pos", "kind", "n_results")
+    return chosen_search(search_responses, usable_only=False).select("pos", "kind", "n_results")
 
 
 def hit_fields(hit: Column) -> list[Column]:
@@ -119,7 +126,7 @@ def search_hits(search_responses: DataFrame) -> DataFrame:
     movie asked for. Rows lacking id or title are kept; ``valid_search_hits``
     drops them.
     """
-    decoded = decode_search(choose_attempt(search_responses))
+    decoded = chosen_search(search_responses)
     return decoded.where(F.col("kind") == "hits").select("pos", *hit_fields(F.col("hit")))
 
 
@@ -130,14 +137,15 @@ def valid_search_hits(search_responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_rating(chosen: DataFrame) -> DataFrame:
+def decode_rating(responses: DataFrame) -> DataFrame:
     """Adds ``parsed`` (body is a JSON object), ``miss`` and the typed fields."""
     body = F.from_json("body", RATING_BODY_SCHEMA)
     return (
-        chosen.withColumn("_b", body)
+        responses.withColumn("_b", body)
         .withColumn("parsed", is_json_object(F.col("body")))
         .withColumn("miss", F.col("_b.Response").eqNullSafe(F.lit("False")))
         .withColumn("title", F.col("_b.Title"))
+        .withColumn("year", F.col("_b.Year"))
         .withColumn("imdb_id", F.col("_b.imdbID"))
         .withColumn("raw_rating", F.col("_b.imdbRating"))
         .withColumn("raw_votes", F.col("_b.imdbVotes"))
@@ -147,13 +155,19 @@ def decode_rating(chosen: DataFrame) -> DataFrame:
     )
 
 
+def chosen_rating(rating_responses: DataFrame, usable_only: bool = True) -> DataFrame:
+    """The decoded rating attempt that each position should use (see ``choose_attempt``), without its body."""
+    fields = ["pos", "query_title", "error", "parsed", "miss", "title", "year", "imdb_id", "omdb_rating", "omdb_vote_count"]
+    return choose_attempt(decode_rating(rating_responses), usable_only, fields=fields)
+
+
 def rating_hits(rating_responses: DataFrame) -> DataFrame:
     """Typed rating fields per position, keyed by the title the source returned.
 
     Unreadable bodies and explicit misses (``Response`` exactly "False") give
     no row; a body without ``Response`` is kept.
     """
-    decoded = decode_rating(choose_attempt(rating_responses))
+    decoded = chosen_rating(rating_responses)
     return decoded.where(F.col("parsed") & ~F.col("miss")).select(
         "pos", "title", "imdb_id", "omdb_rating", "omdb_vote_count"
     )
@@ -184,10 +198,10 @@ def rating_outcome() -> Column:
 
 def response_outcomes(search_responses: DataFrame, rating_responses: DataFrame) -> DataFrame:
     """Exactly one outcome per (source, pos) from its chosen attempt."""
-    search = decode_search(choose_attempt(search_responses, usable_only=False)).select(
+    search = chosen_search(search_responses, usable_only=False).select(
         F.lit("search").alias("source"), "pos", "query_title", search_outcome().alias("outcome")
     )
-    rating = decode_rating(choose_attempt(rating_responses, usable_only=False)).select(
+    rating = chosen_rating(rating_responses, usable_only=False).select(
         F.lit("rating").alias("source"), "pos", "query_title", rating_outcome().alias("outcome")
     )
     return search.unionByName(rating)

@@ -27,9 +27,8 @@ from reelhouse.operators.history import batch_changes
 from reelhouse.operators.merge import enrich_by_title, upsert_movies
 from reelhouse.operators.responses import (
     REJECT_OUTCOMES,
-    choose_attempt,
-    decode_rating,
-    decode_search,
+    chosen_rating,
+    chosen_search,
     hit_fields,
     rating_outcome,
     search_outcome,
@@ -98,10 +97,10 @@ def stage_lookups(
             return df
         return df.join(title_requests.select("pos"), "pos", "left_semi")
 
-    search = restrict(decode_search(choose_attempt(search_responses, usable_only=False))).select(
+    search = restrict(chosen_search(search_responses, usable_only=False)).select(
         "pos", "query_title", search_outcome().alias("outcome"), *hit_fields(F.col("hit"))
     )
-    rating = restrict(decode_rating(choose_attempt(rating_responses, usable_only=False))).select(
+    rating = restrict(chosen_rating(rating_responses, usable_only=False)).select(
         "pos", "query_title", rating_outcome().alias("outcome"), "title", *RATING_COLUMNS
     )
     return Staged(search, rating)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.json import genre_ids_from_json, genre_ids_to_json
 from reelhouse.functions import numbers
-from reelhouse.operators import analytics, audits, merge, responses, titles
+from reelhouse.operators import analytics, audits, matching, merge, responses, titles
 from reelhouse.plans import ingest, report
 from reelhouse.schemas import CATALOG_COLUMNS, RATING_BODY_SCHEMA
 from reelhouse.sources import title_files
@@ -88,6 +88,21 @@ def releases_per_year_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated movies of each genre."""
+    return analytics.top_movies_by_genre(_t(spark, data_dir, "movies"), _t(spark, data_dir, "genres"))
+
+
+def compare_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, how far the ratings of both sources agree."""
+    return analytics.compare_rating_sources(_t(spark, data_dir, "movies"), _t(spark, data_dir, "genres"))
+
+
+def match_ratings_to_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that belongs to each movie alone, by title and year."""
+    return matching.match_ratings_to_movies(_t(spark, data_dir, "movies"), _t(spark, data_dir, "rating_responses"))
+
+
 def count_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of catalog rows."""
     return audits.count_catalog(_t(spark, data_dir, "movies"))
@@ -212,14 +227,9 @@ def lookup_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_rating_values(spark: SparkSession, data_dir: str, key: str, raw: str) -> DataFrame:
-    rows = (
-        _t(spark, data_dir, "rating_responses")
-        .where(F.col("error").isNull())
-        .dropDuplicates(["pos", "attempt"])
-    )
-    parsed = rows.where(responses.is_json_object(F.col("body")))
-    body = F.from_json("body", RATING_BODY_SCHEMA)
-    return parsed.select(body[key].alias(raw)).groupBy(raw).agg(F.count(F.lit(1)).alias("rows"))
+    rows = _t(spark, data_dir, "rating_responses").where(F.col("error").isNull() & responses.is_json_object(F.col("body")))
+    values = rows.select("pos", "attempt", F.from_json("body", RATING_BODY_SCHEMA)[key].alias(raw))
+    return values.dropDuplicates(["pos", "attempt"]).groupBy(raw).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def parse_rating_value(spark: SparkSession, data_dir: str) -> DataFrame:

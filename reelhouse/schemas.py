@@ -112,6 +112,7 @@ SEARCH_BODY_SCHEMA = T.StructType(
 RATING_BODY_SCHEMA = T.StructType(
     [
         T.StructField("Title", T.StringType()),
+        T.StructField("Year", T.StringType()),
         T.StructField("imdbID", T.StringType()),
         T.StructField("imdbRating", T.StringType()),
         T.StructField("imdbVotes", T.StringType()),
