@@ -89,12 +89,12 @@ def avg_popularity_by_genre(movies: DataFrame, genres: DataFrame) -> DataFrame:
     return mean_by_genre(movies, genres, "tmdb_popularity", "avg_popularity")
 
 
-def dated_movies(movies: DataFrame) -> DataFrame:
+def dated_movies(movies: DataFrame, *carry: str) -> DataFrame:
     """Movies with a usable release date: not NULL, not empty, non-empty year part."""
     year = extract_year(F.col("release_date"))
     return (
         movies.where(F.col("release_date") != "")
-        .select("tmdb_id", "release_date", year.alias("year"))
+        .select("tmdb_id", "release_date", year.alias("year"), *carry)
         .where(F.col("year") != "")
     )
 

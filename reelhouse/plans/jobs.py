@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions.json import genre_ids_from_json, genre_ids_to_json
 from reelhouse.functions import numbers
 from reelhouse.operators import analytics, audits, matching, merge, responses, titles
-from reelhouse.plans import ingest, report
+from reelhouse.plans import figures, ingest, report
 from reelhouse.schemas import CATALOG_COLUMNS, RATING_BODY_SCHEMA
 from reelhouse.sources import title_files
-from reelhouse.sources.lookups import Fetch, lookup_positions
+from reelhouse.sources.lookups import Source, answer_positions
 from reelhouse.sources.snapshots import CatalogStore, new_run_dir
 from reelhouse.sources.tables import read_table
 
@@ -132,8 +132,6 @@ def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three analyses as one report, overwritten at its destination."""
     movies, genres = _t(spark, data_dir, "movies"), _t(spark, data_dir, "genres")
     out = new_run_dir(spark, "results_report")
-    report.write_report(report.results_report(movies, genres), f"{out}/report")
-    # Writing again must leave exactly one copy.
     return report.write_report(report.results_report(movies, genres), f"{out}/report")
 
 
@@ -526,22 +524,31 @@ def backfill_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_from_title_file(
-    spark: SparkSession, path: str, search: Fetch, rating: Fetch, store_dir: str | None = None, parallelism: int = 8
+    spark: SparkSession, path: str, search: Source, rating: Source, store_dir: str | None = None,
+    size: int = ingest.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Look up every title of a JSON file in both sources and load the answers as one bulk batch.
+    """From a JSON file of titles to a published catalog: the whole job for a new user.
+
+    Looks up every distinct title in both sources, ingests the list in batches and
+    writes the analyses. Everything goes under ``store_dir``, or a new folder:
 
-    The catalog goes to the store at ``store_dir``, or to a new one. Raw answers
-    are saved before anything reads them, so no title is fetched again.
+    - the catalog itself, as a store that further runs can go on with,
+    - ``search-answers`` and ``rating-answers``: the raw answers, saved before anything reads them,
+    - ``quarantine``: failed lookups and answers that can't be used, with reasons,
+    - ``genres`` and ``published``: the standard genres, the report and its chart tables.
     """
-    run_dir = new_run_dir(spark, "title-file")
+    root = store_dir or new_run_dir(spark, "title-file")
     requests = title_files.read_title_file(spark, path)
     found = [
-        lookup_positions(requests, fetch, parallelism, land_dir=f"{run_dir}/{name}-answers")
-        for name, fetch in (("search", search), ("rating", rating))
+        answer_positions(requests, source, land_dir=f"{root}/{name}-answers")
+        for name, source in (("search", search), ("rating", rating))
     ]
-    staged = ingest.materialize_staged(ingest.stage_lookups(requests, *found), f"{run_dir}/staged")
-    store = ingest.open_store(spark, store_dir or f"{run_dir}/catalog")
-    return ingest.backfill(store, staged, ingest.list_length(requests), quarantine_dir=f"{run_dir}/quarantine")
+    staged = ingest.materialize_staged(ingest.stage_lookups(requests, *found), f"{root}/staged")
+    store = ingest.open_store(spark, root)
+    catalog = ingest.ingest_all(store, staged, ingest.list_length(requests), size, quarantine_dir=f"{root}/quarantine")
+    merge.standard_genres(spark).coalesce(1).write.parquet(f"{root}/genres")
+    report.publish_analyses(catalog, merge.standard_genres(spark), f"{root}/published")
+    return catalog
 
 
 def resume_after_failed_batch(
@@ -595,6 +602,35 @@ def catalog_refresh_report(
     return report.publish_analyses(result.catalog, genres, f"{root}/published")
 
 
+def refresh_change_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest the whole title list as one batch, publish the new report, and show how each figure moved.
+
+    Only the old catalog is read whole. The batch's changed rows, taken away as
+    they were and added as they are now, give the new figures.
+    """
+    root = new_run_dir(spark, "refresh")
+    requests, staged = _ingest_inputs(spark, data_dir, root)
+    store = ingest.open_store(spark, store_dir or f"{root}/catalog", _t(spark, data_dir, "movies"))
+    genres = _t(spark, data_dir, "genres")
+    last = store.latest().run
+    total = ingest.list_length(requests)
+    if total:
+        ingest.run_batch(store, staged, total, size=total, start=0, quarantine_dir=f"{root}/quarantine")
+    old = store.read_at(last)
+    new = store.history().where(F.col("snapshot") > last).select(*CATALOG_COLUMNS)
+    gone = old.join(new.select("tmdb_id"), "tmdb_id", "left_semi").select(*CATALOG_COLUMNS)
+    moved = gone.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    # A few sums for each genre and year, which both the report and the comparison read.
+    before = figures.figure_sums(old, genres)
+    before.coalesce(1).write.parquet(f"{root}/figures/before")
+    before = spark.read.schema(before.schema).parquet(f"{root}/figures/before")
+    after = figures.added(before, figures.figure_sums(moved, genres))
+    after.coalesce(1).write.parquet(f"{root}/figures/after")
+    after = spark.read.schema(after.schema).parquet(f"{root}/figures/after")
+    report.write_report(figures.report_of(after), f"{root}/report")
+    return figures.changed_figures(before, after)
+
+
 # --------------------------------------------------------------- streaming
 
 

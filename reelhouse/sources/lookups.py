@@ -1,4 +1,7 @@
-"""Live lookups against the search and rating services, as a distributed fetch.
+"""Lookups of titles in the search and rating services, as a distributed fetch.
+
+A source answers a table of distinct titles with a table of attempts. ``live``
+makes one of a fetch function, ``saved_answers`` one of responses saved earlier.
 
 The fetch itself is a caller-supplied function ``fetch(title) -> (status,
 body)``; it may raise. Each distinct title is fetched once, in parallel
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Fetch = Callable[[str], tuple[int | None, str | None]]
+Source = Callable[[DataFrame], DataFrame]
 
 FETCHED_SCHEMA = (
     "query_title string, attempt int, fetched_at timestamp, status int, body string, error string"
@@ -88,6 +92,32 @@ def fetch_titles(
     )
 
 
+def live(fetch: Fetch, parallelism: int = 8, max_attempts: int = 2, backoff_seconds: float = 1.0) -> Source:
+    """A source that asks ``fetch`` for each title (see ``fetch_titles``)."""
+    return lambda titles: fetch_titles(titles, fetch, parallelism, max_attempts, backoff_seconds)
+
+
+def saved_answers(responses: DataFrame) -> Source:
+    """A source that answers each title as ``responses`` did, without a service.
+
+    Of the error-free responses to exactly that title, the one with the highest
+    position, then attempt, counts. Other titles fail. It is a join, so the saved
+    responses may be of any size.
+    """
+    newest = responses.where(F.col("error").isNull() & F.col("query_title").isNotNull()).groupBy("query_title").agg(
+        F.max_by(F.struct("fetched_at", "body"), F.struct("pos", "attempt")).alias("saved")
+    )
+    error = F.when(F.col("saved").isNull(), F.lit("no saved answer"))
+
+    def answer(titles: DataFrame) -> DataFrame:
+        return titles.select("query_title").join(newest, "query_title", "left").select(
+            "query_title", F.lit(1).alias("attempt"), F.coalesce("saved.fetched_at", F.current_timestamp()).alias("fetched_at"),
+            F.lit(None).cast("int").alias("status"), "saved.body", error.alias("error"),
+        )
+
+    return answer
+
+
 def lookup_positions(
     title_requests: DataFrame,
     fetch: Fetch,
@@ -96,7 +126,12 @@ def lookup_positions(
     backoff_seconds: float = 1.0,
     land_dir: str | None = None,
 ) -> DataFrame:
-    """Fetch each distinct non-NULL title once and attach the attempts to its positions.
+    """``answer_positions`` with a live source."""
+    return answer_positions(title_requests, live(fetch, parallelism, max_attempts, backoff_seconds), land_dir)
+
+
+def answer_positions(title_requests: DataFrame, source: Source, land_dir: str | None = None) -> DataFrame:
+    """Ask ``source`` for each distinct non-NULL title once and attach the attempts to its positions.
 
     With ``land_dir`` the raw answers are written there before anything
     else reads them. Fetching is not repeatable, so landing them first means
@@ -109,7 +144,7 @@ def lookup_positions(
     with ``error`` explaining why.
     """
     distinct = title_requests.where(F.col("query_title").isNotNull()).select("query_title").distinct()
-    fetched = fetch_titles(distinct, fetch, parallelism, max_attempts, backoff_seconds)
+    fetched = source(distinct)
     if land_dir is not None:
         fetched.write.mode("errorifexists").parquet(land_dir)
         fetched = title_requests.sparkSession.read.schema(FETCHED_SCHEMA).parquet(land_dir)

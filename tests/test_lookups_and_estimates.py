@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import titles
 from reelhouse.plans import jobs
 from reelhouse.schemas import TITLE_REQUESTS_SCHEMA
-from reelhouse.sources.lookups import lookup_positions
+from reelhouse.sources.lookups import live, lookup_positions, saved_answers
 from reelhouse.sources.tables import read_table
 from reelhouse.sources.title_files import read_title_file
 
@@ -71,7 +71,7 @@ def test_a_json_file_of_titles_becomes_a_catalog(spark, scratch):
         return 200, json.dumps(known if title == "Alpha" else {"Response": "False"})
 
     Path(scratch, "titles.json").write_text('["Alpha",\n "Beta", null, "Gamma", "Alpha"]')
-    movies = jobs.catalog_from_title_file(spark, f"{scratch}/titles.json", search, rating, f"{scratch}/store", parallelism=2)
+    movies = jobs.catalog_from_title_file(spark, f"{scratch}/titles.json", live(search, 2), live(rating, 2), f"{scratch}/store")
     assert sorted((m.tmdb_id, m.title, m.omdb_rating) for m in movies.collect()) == [(1, "Alpha", 7.5), (2, "Beta", None)]
 
 
@@ -79,3 +79,14 @@ def test_a_file_that_is_no_title_list_fails(spark, scratch):
     Path(scratch, "titles.json").write_text('{"titles": []}')
     with pytest.raises(Exception, match="not a JSON array of titles"):
         read_title_file(spark, f"{scratch}/titles.json").collect()
+
+
+def test_saved_answers_stand_in_for_a_service(spark):
+    """Responses made up for the test: of several to one title, the last counts."""
+    saved = spark.createDataFrame(
+        [(0, "a", 1, T0, "old", None), (5, "a", 1, T0, "new", None), (5, "a", 2, T0, None, "failed"), (6, "A", 1, T0, "other", None)],
+        "pos long, query_title string, attempt int, fetched_at timestamp, body string, error string",
+    )
+    asked = spark.createDataFrame([("a",), ("b",)], "query_title string")
+    found = saved_answers(saved)(asked).collect()
+    assert sorted((r.query_title, r.body, r.error) for r in found) == [("a", "new", None), ("b", None, "no saved answer")]

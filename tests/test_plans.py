@@ -1,6 +1,8 @@
 """Physical plans: pruned scans, pushed filters, broadcast dimension, no Python in analyses."""
 
-from reelhouse.operators import analytics, titles
+import pytest
+
+from reelhouse.operators import analytics, audits, responses, titles
 from reelhouse.sources.tables import read_table
 
 
@@ -27,3 +29,26 @@ def test_slice_pushes_the_range_to_the_scan(spark, small_dir):
     requests = read_table(spark, small_dir, "title_requests")
     text = plan(titles.slice_titles(requests, 25, 25))
     assert "PushedFilters" in text and "GreaterThanOrEqual(pos,25)" in text
+
+
+@pytest.mark.parametrize("query", [
+    lambda search, rating: responses.search_hits(search),
+    lambda search, rating: responses.rating_hits(rating),
+    responses.reject_summary,
+    lambda search, rating: audits.popularity_history(search),
+])
+def test_bodies_are_decoded_before_any_shuffle(spark, small_dir, query):
+    df = query(read_table(spark, small_dir, "search_responses"), read_table(spark, small_dir, "rating_responses"))
+
+    def exchanges(node) -> list[str]:
+        own = [node.output().toString()] if "Exchange" in node.nodeName() else []
+        return own + [x for i in range(node.children().size()) for x in exchanges(node.children().apply(i))]
+
+    found = exchanges(df._jdf.queryExecution().sparkPlan()) + exchanges(df._jdf.queryExecution().executedPlan().initialPlan())
+    assert found and not any("body" in x for x in found)
+
+
+def test_each_task_keeps_the_best_movies_before_the_shuffle(spark, small_dir):
+    movies, genres = read_table(spark, small_dir, "movies"), read_table(spark, small_dir, "genres")
+    text = plan(analytics.top_movies_by_genre(movies, genres))
+    assert "WindowGroupLimit" in text.split("Exchange hashpartitioning(genre_name")[1].split("Exchange")[0]
