@@ -23,7 +23,8 @@ from reelhouse.llm.common import written
 MAGIC = b"WARC/1.1\r\n"
 # Files are searched in blocks of this size, each by one task at a time.
 BLOCK_BYTES = 16 << 20
-HEADER_BYTES = 64 << 10  # the longest header that is understood
+HEADER_BYTES = 64 << 10  # what is read beyond a block for the last header in it; longer ones take another read
+HEADER_END = b"\r\n\r\n"
 RECORD_ID = re.compile(rb"<urn:page:(-?\d*)>")
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
@@ -55,9 +56,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return MAGIC + "\r\n".join(header).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def header_of(data: bytes, at: int) -> tuple[dict[bytes, bytes], int, int] | None:
-    """The fields of the record that seems to begin at ``at``, where its block begins, and where the record ends."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
+def header_of(data: bytes, at: int, limit: int | None = None) -> tuple[dict[bytes, bytes], int, int] | None:
+    """The fields of the record that seems to begin at ``at``, where its block begins, and where the record ends.
+
+    A header never holds the magic text, so it ends before ``limit``, where that occurs next.
+    """
+    end = data.find(HEADER_END, at, limit)
     if end < 0:
         return None
     fields = dict(line.split(b": ", 1) for line in data[at + len(MAGIC) : end].split(b"\r\n") if b": " in line)
@@ -67,6 +71,13 @@ def header_of(data: bytes, at: int) -> tuple[dict[bytes, bytes], int, int] | Non
     return fields, end + 4, end + 4 + int(size) + 4
 
 
+def with_header(source: pa.NativeFile, size: int, data: bytes, low: int, at: int) -> bytes:
+    """``data``, read from ``low`` on, and as much more as the header at ``at`` in it needs."""
+    while data.find(HEADER_END, at) < 0 and low + len(data) < size:
+        data += source.read_at(max(len(data), HEADER_BYTES), low + len(data))
+    return data
+
+
 def write_archives(pages: DataFrame, folder: str, html: str = "html") -> DataFrame:
     """Write a record for each row of ``pages`` (page_id, url, html) and return the files: ``file``, ``bytes``.
 
@@ -124,10 +135,12 @@ def boundary_jumps(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
                 store, path = fs.FileSystem.from_uri(file)
                 with store.open_input_file(path) as source:
                     data = source.read_at(high - low + HEADER_BYTES, low)
+                    starts = [m.start() for m in re.finditer(re.escape(MAGIC), data) if m.start() < high - low]
+                    if starts:
+                        data = with_header(source, size, data, low, starts[-1])
                 leaves: dict[int, int] = {}
-                starts = [m.start() for m in re.finditer(re.escape(MAGIC), data) if m.start() < high - low]
-                for at in reversed(starts):
-                    if found := header_of(data, at):
+                for at, limit in zip(reversed(starts), [None, *reversed(starts)], strict=False):
+                    if found := header_of(data, at, limit):
                         leaves[low + at] = leaves.get(low + found[2], low + found[2] if low + found[2] >= high else -1)
                 kept = [(at, to) for at, to in leaves.items() if to >= 0]  # others end where no record begins
                 yield pa.RecordBatch.from_arrays(
@@ -194,6 +207,7 @@ def read_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
                 with store.open_input_file(path) as source:
                     data, low, rows, held = source.read_at(high - at + HEADER_BYTES, at), at, [], 0
                     while at < high:
+                        data = with_header(source, size, data, low, at - low)
                         fields, body, end = header_of(data, at - low)
                         block = data[body : end - 4]
                         if len(block) < end - 4 - body:

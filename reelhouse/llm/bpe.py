@@ -151,7 +151,8 @@ def encode_text(text: Column, tokenizer: str) -> Column:
         encode = byte_pair_encoder(tokenizer).encode
         return pa.array((encode(x.as_py() or "") for x in texts), pa.binary())
 
-    return encoded(text)
+    # Spark would otherwise encode a text anew for each use of its ids.
+    return encoded.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:

@@ -109,5 +109,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "t
     """
     digest = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
     found = find_test_passages(documents, benchmark, digest, text)
-    bad = found.where("contaminated").select(F.col("key").alias("_bad_text")).distinct()
-    return documents.join(bad, digest == F.col("_bad_text"), "left_anti")
+    bad = found.where("contaminated").select(F.col("key").alias("digest")).distinct()
+    rows = documents.select(digest.alias("digest"), F.struct("*").alias("document"))  # their columns may have any name
+    return rows.join(bad, "digest", "left_anti").select("document.*")

@@ -20,10 +20,18 @@ from reelhouse.llm.common import if_small, limit_batches, written
 
 # Shorter passages are left alone: such lines recur by chance.
 LEAST_WORDS = 20
+# A line counts as a word for at least every so many bytes, as some languages put no spaces between words.
+WORD_BYTES = 24
 # Rows that go back to Spark at once.
 BATCH_ROWS = 20_000
 
 
+def line_size(line: str) -> int:
+    """How many words ``line`` counts as."""
+    words = line.split()
+    return max(len(words), sum(len(w.encode()) for w in words) // WORD_BYTES)
+
+
 def line_runs(sizes: list[int], least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int]]:
     """The shortest runs of lines with ``least_words`` words, given the words of each line: first line and line after the last.
 
@@ -56,7 +64,7 @@ def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, doc_id, value in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], strict=True):
             lines = (value.as_py() or "").split("\n")
             data = [x.encode() for x in lines]
-            for begin, end in line_runs([len(x.split()) for x in lines]):
+            for begin, end in line_runs([line_size(x) for x in lines]):
                 rows.append((row, doc_id, begin, end, hashlib.sha256(b"\n".join(data[begin:end])).digest()))
                 if len(rows) == BATCH_ROWS:
                     yield batch_of(rows)
@@ -80,18 +88,18 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     return repeated.join(if_small(first), "digest").where(later).select("row", "begin", "end")
 
 
-def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with repeated passages taken out of ``text``, and a column ``removed_lines``.
+def without_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Every row of ``documents`` as ``document``, with repeated passages taken out of ``text``, and ``removed``, how many lines went.
 
     A passage stays where it stands first, by ``doc_id``, then by row. All rows
     are kept: a repeated row ends up empty unless it is too short to compare,
-    and null or empty texts stay as they are. Columns of any name are allowed;
-    one named ``removed_lines`` is replaced.
+    and null or empty texts stay as they are (``removed`` is null where nothing went). Columns of any name are allowed.
 
-    ``documents`` must give its rows in the same order each time, as files do.
+    The rows are numbered and written once, so the lines found are cut from the
+    texts that they were found in, whatever tasks read them later.
     """
     limit_batches(documents.sparkSession)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "line-dedup")
     whole = F.col("document").getField(text)
     repeated = repeated_runs(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), whole.alias("text")))
     cuts = written(repeated.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("cuts")), "line-dedup")
@@ -101,17 +109,20 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame
         parts = [cut_lines(x, runs) if runs else (x, 0) for x, runs in zip(texts.to_pylist(), cuts.to_pylist(), strict=True)]
         return pa.StructArray.from_arrays([pa.array([x for x, _ in parts], pa.string()), pa.array([n for _, n in parts], pa.int32())], ["text", "removed"])
 
+    shorter = F.when(F.col("cuts").isNull(), whole).otherwise(F.col("shorter.text"))
     return (
         rows.join(if_small(cuts), "row", "left")
         .withColumn("shorter", without(F.when(F.col("cuts").isNotNull(), whole), F.col("cuts")))  # other texts stay in the JVM
-        .select(
-            F.col("document").withField(text, F.when(F.col("cuts").isNull(), whole).otherwise(F.col("shorter.text")))
-            .withField("removed_lines", F.col("shorter.removed")).alias("document")
-        )
-        .select("document.*")
+        .select(F.col("document").withField(text, shorter).alias("document"), F.when(F.col("cuts").isNotNull(), F.col("shorter.removed")).alias("removed"))
     )
 
 
+def remove_repeated_lines(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` after ``without_repeated_lines``, with a column ``removed_lines``, which replaces one of that name."""
+    found = without_repeated_lines(documents, text)
+    return found.select(F.col("document").withField("removed_lines", F.coalesce("removed", F.lit(0))).alias("document")).select("document.*")
+
+
 def cut_lines(text: str, runs: list[dict]) -> tuple[str, int]:
     """``text`` without the lines from ``begin`` to before ``end`` of each of ``runs``, and how many lines went.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 from array import array
 
 END_OF_TEXT = 1
@@ -18,6 +19,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def stays_letters(word: str) -> bool:
+    """Whether ``word`` is only letters to the tokenizer too, which composes and lower-cases it first.
+
+    Some letters end in a combining mark then, and that is no letter: it would join the mark after the word.
+    """
+    return word.isalpha() if word.isascii() else unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -45,7 +54,7 @@ class WordEncoder:
         new = set(words).difference(known)
         if new:
             # A word and the mark after it are separate to the tokenizer, so only the word is encoded.
-            marked = [w for w in new if w[-1] in MARKS and w[:-1].isalpha()]
+            marked = [w for w in new if w[-1] in MARKS and stays_letters(w[:-1])]
             new.update(w[:-1] for w in marked)
             plain = [w for w in new.difference(marked) if w not in known]
             found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)

@@ -5,6 +5,8 @@ import os
 import corpus_pipeline
 from tokenizers import Tokenizer
 
+from reelhouse.llm.decontamination import drop_contaminated
+
 
 def test_stages_keep_columns_and_take_effect(spark, corpus_dir, scratch):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
@@ -39,3 +41,15 @@ def test_one_row_of_equal_rows_stays(spark):
     rows = [(None, text), (1, text), (1, text), (2, None), (2, None), (3, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r["text"] or "" for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == ["", "", "", text]
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    """Rows made up for the test, with names that the stages use themselves."""
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"own line\n{passage}", 7, "kept"), (2, f"{' '.join(f'other{i}' for i in range(30))}\n{passage}", 8, "kept too")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int, _bad_text string")
+    found = corpus_pipeline.line_dedup(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.removed_lines, r["_bad_text"]) for r in found] == [(7, "kept"), (8, "kept too")] and found[1].text == rows[1][1].split("\n")[0]
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert drop_contaminated(docs.where("doc_id = 1"), benchmark).isEmpty()
+    assert drop_contaminated(docs, benchmark.limit(0)).columns == docs.columns

@@ -69,3 +69,49 @@ def test_long_lines_of_the_corpus_occur_once_afterwards(spark, corpus_dir, corpu
 
     before, after = long_lines(corpus.values()), long_lines(found.values())
     assert set(after) == set(before) and set(after.values()) == {1} and max(before.values()) > 1
+
+
+def repeated_by_definition(texts: list[str], least_words: int = 20) -> list[str]:
+    """Each text without the lines of any passage of enough words that an earlier text holds."""
+    out, seen = [], set()
+    for text in texts:
+        lines = text.split("\n")
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= least_words]
+        cut = {i for a, b in runs if tuple(lines[a:b]) in seen for i in range(a, b)}
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in cut))
+        seen |= {tuple(lines[a:b]) for a, b in runs}
+    return out
+
+
+def test_whole_texts_equal_a_search_of_all_passages(spark):
+    rng = random.Random(17)
+    pool = [line(rng, rng.choice([1, 3, 8, 8, 12, 25])) for _ in range(40)]
+    texts = []
+    for _ in range(60):
+        parts, left = [], list(range(40))
+        while len(parts) < 12:  # runs of the pool's lines, each at most once in a text
+            at, n = rng.randrange(40), rng.randint(1, 6)
+            parts += [pool[i] for i in range(at, min(at + n, 40)) if i in left]
+            left = [i for i in left if not at <= i < at + n]
+            parts.append(line(rng, rng.randint(1, 30)))
+        texts.append("\n".join(parts))
+    assert shortened(spark, texts) == repeated_by_definition(texts) != texts
+
+
+def test_passages_without_spaces_count_by_their_length(spark):
+    rng = random.Random(2)
+    passage = "\n".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(180)) for _ in range(15))
+    assert shortened(spark, [f"{passage}\na", f"b\n{passage}", "c\nd"]) == [f"{passage}\na", "b", "c\nd"]
+
+
+def test_rows_stay_the_same_when_tasks_are_cut_anew(spark, corpus_dir):
+    """A lost executor or another number of cores changes how files are split."""
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text")
+    expected = {tuple(r) for r in remove_repeated_lines(docs).collect()}
+    found = remove_repeated_lines(docs)
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "13")
+    try:
+        assert {tuple(r) for r in found.collect()} == expected
+    finally:
+        spark.conf.unset(setting)
