@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.common import read_input, written
 from reelhouse.llm.decontamination import drop_contaminated
-from reelhouse.llm.line_dedup import remove_repeated_lines
+from reelhouse.llm.line_dedup import without_repeated_lines
 from reelhouse.llm.near_copies import keep_one_of_each_group
 from reelhouse.llm.packing import pack, token_pieces
 from reelhouse.llm.quality import LEAST_WORDS, fit_quality, keep_good
@@ -30,9 +30,8 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated passages. What is left of a copy goes if it is too short to be a document."""
-    shorter = remove_repeated_lines(docs)
-    n_words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    return shorter.where((F.col("removed_lines") == 0) | (n_words >= LEAST_WORDS)).select(*docs.columns)
+    n_words = F.size(F.filter(F.split("document.text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    return without_repeated_lines(docs).where(F.col("removed").isNull() | (n_words >= LEAST_WORDS)).select("document.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,7 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``."""
+    """Apply all stages to the documents of ``data_dir``.
+
+    A null text counts as empty and has too few words to stay. Other columns
+    may hold nulls and have any name; they reach the last stage unchanged.
+    Empty tables give no sequences.
+    """
     docs = read_input(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, data_dir), f"pipeline-{name}")
