@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import if_small, limit_batches, written
@@ -31,7 +31,7 @@ from reelhouse.llm.hashing import mix, slices, windows, words
 SHINGLE_WORDS = 5
 # An index holds about so many shingles. Larger families are split over several.
 INDEX_SHINGLES = 1_000_000
-# So many sets of a family search first; then this many times more in each round.
+# About so many sets of a family search first; then this many times more in each round.
 FIRST_SEARCHES = 8
 # An inverted list counts as long from this many times the median on.
 LONG_LIST = 4
@@ -189,6 +189,42 @@ def families(sets: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "family")
 
 
+def _drawn(waiting: DataFrame, searches: int) -> DataFrame:
+    """About ``searches`` sets of each family in ``waiting`` (node, family), at least one, and all of those with fewer.
+
+    Each set draws a number from its own hash, so no task ranks a whole family.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("node"), 11)
+    drawn = waiting.select("node", "family", draw.alias("draw"))
+    limits = drawn.groupBy("family").agg(F.count("*").alias("n"), F.min("draw").alias("first"))
+    chosen = (F.col("draw") == F.col("first")) | (F.col("draw") / F.lit(float(1 << 53)) * F.col("n") < searches)
+    return drawn.join(limits, "family").where(chosen).select("node", "family")
+
+
+def search_blocks(active: DataFrame, asking: DataFrame, pools: int) -> DataFrame:
+    """The rows of every search: sets of ``active`` (node, n, family, parts, group, shingles) to look in, and those in ``asking`` to look for.
+
+    A large family is cut into parts, and so are the sets of it that ask. Each part
+    of the one meets each of the other under its own ``home``, ``part`` and ``block``,
+    with about ``INDEX_SHINGLES`` from either side. Small families share a home.
+    """
+    small = F.col("parts") == 1
+    home = F.when(small, -1 - F.pmod(F.xxhash64("family"), F.lit(pools))).otherwise(F.col("family")).alias("home")
+    asked = active.join(asking.select("node"), "node", "left_semi")
+    blocks = asked.where("parts > 1").groupBy("family").agg(F.ceil(F.sum("n") / INDEX_SHINGLES).cast("int").alias("blocks"))
+
+    def placed(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        """Each set in one place on its own side and, in large families, in all on the other."""
+        rows = rows.join(blocks, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        count = {"part": F.col("parts"), "block": F.col("blocks")}
+        return rows.select(
+            home, F.pmod(F.xxhash64("node", F.lit(own)), count[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), count[other] - 1)).alias(other), "node", "group", "shingles", F.lit(asks).alias("asks"),
+        )
+
+    return placed(active, "part", "block", False).unionByName(placed(asked, "block", "part", True))
+
+
 def _linked_groups(sets: DataFrame) -> DataFrame:
     """All of ``sets`` (node, n, shingles) that have links: ``node``, ``component``."""
     known = written(sets.join(families(sets), "node"), "near-copies")
@@ -196,8 +232,6 @@ def _linked_groups(sets: DataFrame) -> DataFrame:
     pools = max(1, math.ceil((known.agg(F.sum("n")).first()[0] or 0) / INDEX_SHINGLES))
     parts = F.ceil(F.col("total") / INDEX_SHINGLES).cast("int")
     known = written(known.join(sizes.select("family", parts.alias("parts")), "family"), "near-copies")
-    small = F.col("parts") == 1  # small families share an index
-    home = F.when(small, -1 - F.pmod(F.xxhash64("family"), F.lit(pools))).otherwise(F.col("family")).alias("home")
 
     state = known.select("node", "family", F.col("node").alias("group"), F.lit(False).alias("searched"))
     links, searches = None, FIRST_SEARCHES
@@ -205,19 +239,12 @@ def _linked_groups(sets: DataFrame) -> DataFrame:
         counts = state.groupBy("family", "group").agg(F.count("*").alias("size"))
         largest = counts.groupBy("family").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
         waiting = state.join(largest.where("groups > 1"), "family").where("NOT searched AND group <> largest")
-        turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
-        asking = written(waiting.withColumn("turn", turn).where(F.col("turn") <= searches).select("node", "family"), "near-copies")
+        asking = written(_drawn(waiting, searches), "near-copies")
         if asking.isEmpty():
             return state.select("node", F.col("group").alias("component"))
         active = known.join(asking.select("family").distinct(), "family", "left_semi").join(state.select("node", "group"), "node")
-        asked = active.join(asking.select("node"), "node", "left_semi")
-        rows = active.select(
-            home, F.when(small, 0).otherwise(F.pmod(F.xxhash64("node"), F.col("parts"))).cast("int").alias("part"),
-            "node", "group", "shingles", F.lit(False).alias("asks"),
-        ).union(asked.select(
-            home, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "group", "shingles", F.lit(True).alias("asks")
-        ))
-        found = written(rows.groupBy("home", "part").applyInArrow(_search, "a long, b long"), "near-copies")
+        rows = search_blocks(active, asking, pools)
+        found = written(rows.groupBy("home", "part", "block").applyInArrow(_search, "a long, b long"), "near-copies")
         links = found if links is None else links.union(found)
         state = (
             state.drop("group").join(connected_components(links).select("node", F.col("component").alias("group")), "node", "left")
