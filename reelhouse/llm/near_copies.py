@@ -196,9 +196,9 @@ def _drawn(waiting: DataFrame, searches: int) -> DataFrame:
     """
     draw = F.shiftrightunsigned(F.xxhash64("node"), 11)
     drawn = waiting.select("node", "family", draw.alias("draw"))
-    limits = drawn.groupBy("family").agg(F.count("*").alias("n"), F.min("draw").alias("first"))
+    limits = written(drawn.groupBy("family").agg(F.count("*").alias("n"), F.min("draw").alias("first")), "near-copies")
     chosen = (F.col("draw") == F.col("first")) | (F.col("draw") / F.lit(float(1 << 53)) * F.col("n") < searches)
-    return drawn.join(limits, "family").where(chosen).select("node", "family")
+    return drawn.join(if_small(limits), "family").where(chosen).select("node", "family")
 
 
 def search_blocks(active: DataFrame, asking: DataFrame, pools: int) -> DataFrame:
@@ -212,6 +212,7 @@ def search_blocks(active: DataFrame, asking: DataFrame, pools: int) -> DataFrame
     home = F.when(small, -1 - F.pmod(F.xxhash64("family"), F.lit(pools))).otherwise(F.col("family")).alias("home")
     asked = active.join(asking.select("node"), "node", "left_semi")
     blocks = asked.where("parts > 1").groupBy("family").agg(F.ceil(F.sum("n") / INDEX_SHINGLES).cast("int").alias("blocks"))
+    blocks = if_small(written(blocks, "near-copies"))
 
     def placed(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         """Each set in one place on its own side and, in large families, in all on the other."""
