@@ -232,14 +232,16 @@ def _linked_groups(sets: DataFrame) -> DataFrame:
     sizes = known.groupBy("family").agg(F.sum("n").alias("total"))
     pools = max(1, math.ceil((known.agg(F.sum("n")).first()[0] or 0) / INDEX_SHINGLES))
     parts = F.ceil(F.col("total") / INDEX_SHINGLES).cast("int")
-    known = written(known.join(sizes.select("family", parts.alias("parts")), "family"), "near-copies")
+    sizes = if_small(written(sizes.select("family", parts.alias("parts")), "near-copies"))
+    known = written(known.join(sizes, "family"), "near-copies")
 
     state = known.select("node", "family", F.col("node").alias("group"), F.lit(False).alias("searched"))
     links, searches = None, FIRST_SEARCHES
     while True:
         counts = state.groupBy("family", "group").agg(F.count("*").alias("size"))
         largest = counts.groupBy("family").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-        waiting = state.join(largest.where("groups > 1"), "family").where("NOT searched AND group <> largest")
+        largest = if_small(written(largest.where("groups > 1"), "near-copies"))
+        waiting = state.join(largest, "family").where("NOT searched AND group <> largest")
         asking = written(_drawn(waiting, searches), "near-copies")
         if asking.isEmpty():
             return state.select("node", F.col("group").alias("component"))
