@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.json import genre_ids_from_json, genre_ids_to_json
 from reelhouse.functions import numbers
-from reelhouse.operators import analytics, audits, matching, merge, responses, titles
+from reelhouse.operators import analytics, audits, history, matching, merge, responses, titles
 from reelhouse.plans import figures, ingest, report
 from reelhouse.schemas import CATALOG_COLUMNS, RATING_BODY_SCHEMA
 from reelhouse.sources import title_files
@@ -502,6 +502,12 @@ def catalog_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _ingest_list(spark, data_dir, store_dir=store_dir).history()
 
 
+def trace_catalog_values(spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """For each movie after all batches of the title list, the requests that gave it its search values and its rating."""
+    requests, staged = _ingest_inputs(spark, data_dir, new_run_dir(spark, "trace"))
+    return history.trace_values(_t(spark, data_dir, "movies"), staged.hits, staged.ratings, requests, size)
+
+
 def ingest_run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Finish the title list on the store at ``store_dir``, then list the progress of all its runs, earlier ones too.
 

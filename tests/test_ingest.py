@@ -210,3 +210,21 @@ def test_runs_on_one_store_continue_where_the_last_stopped(spark, small_dir, scr
     named = jobs.ingest_next_batch(spark, small_dir, start=25)
     assert sorted(map(str, second.collect())) == sorted(map(str, named.collect()))
     assert sorted(map(str, again.collect())) != sorted(map(str, jobs.ingest_next_batch(spark, small_dir).collect()))
+
+
+def test_values_are_traced_to_the_batches_that_wrote_them(spark, small_dir, inputs):
+    """Every traced position explains the row: its hit or rating is what a plain replay left there."""
+    from reelhouse.plans import jobs
+
+    requests, staged, movies, total = inputs
+    final = snapshots(inputs, ranges(total, 25), movies)[-1]
+    hits, ratings = ({r.pos: r for r in df.collect()} for df in (staged.hits, staged.ratings))
+    old = {r.tmdb_id: r for r in movies.collect()}
+    found = jobs.trace_catalog_values(spark, small_dir).collect()
+    assert {r.tmdb_id: r.title for r in found} == {key: row[1] for key, row in final.items()}
+    for r in found:
+        row = final[r.tmdb_id]
+        source = old[r.tmdb_id] if r.search_pos is None else hits[r.search_pos]
+        assert row[2:4] == (source.release_date, source.overview)
+        rating = ratings[r.rating_pos].imdb_id if r.rating_pos is not None else old[r.tmdb_id].imdb_id if r.search_pos is None else None
+        assert row[8] == rating
