@@ -12,6 +12,8 @@ WHOLE_NUMBER = r"^-?[0-9]+\z"
 # not depend on how rows are split across partitions or on summation order. This
 # is the widest type whose sums still leave room for exact rounding.
 MEASURE_TYPE = "decimal(23,12)"
+# Sums of such sums go back to this type, as wider ones would lose digits in ``half_up_mean``.
+TOTAL_TYPE = "decimal(33,12)"
 
 
 def parse_rating(raw: Column) -> Column:

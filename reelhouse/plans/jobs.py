@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.json import genre_ids_from_json, genre_ids_to_json
 from reelhouse.functions import numbers
-from reelhouse.operators import analytics, audits, history, matching, merge, responses, titles
-from reelhouse.plans import figures, ingest, report
+from reelhouse.operators import analytics, audits, history, keywords, matching, merge, responses, titles, trends
+from reelhouse.plans import figures, ingest, report, watch_lists
 from reelhouse.schemas import CATALOG_COLUMNS, RATING_BODY_SCHEMA
 from reelhouse.sources import title_files
 from reelhouse.sources.lookups import Source, answer_positions
-from reelhouse.sources.snapshots import CatalogStore, new_run_dir
+from reelhouse.sources.snapshots import CatalogStore, SnapshotTable, new_run_dir
 from reelhouse.sources.tables import read_table
 
 
@@ -370,6 +370,16 @@ def popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.popularity_history(_t(spark, data_dir, "search_responses"))
 
 
+def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each genre's overviews apart."""
+    return keywords.genre_keywords(_t(spark, data_dir, "movies"), _t(spark, data_dir, "genres"))
+
+
+def genre_popularity_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's mean popularity week by week, every movie with its latest known value."""
+    return trends.genre_popularity_by_week(_t(spark, data_dir, "search_responses"), _t(spark, data_dir, "genres"))
+
+
 # ------------------------------------------------------------------ merges
 
 
@@ -637,6 +647,22 @@ def refresh_change_report(spark: SparkSession, data_dir: str, store_dir: str | N
     return figures.changed_figures(before, after)
 
 
+def report_per_watch_list(
+    spark: SparkSession, data_dir: str, size: int = ingest.DEFAULT_BATCH_SIZE, store_dir: str | None = None
+) -> DataFrame:
+    """Every watch list's own catalog, built from nothing, and its analyses.
+
+    Replaces the tables ``catalogs`` and ``report`` under ``store_dir``, or starts them in a new folder.
+    """
+    root = store_dir or new_run_dir(spark, "watch-lists")
+    requests, staged = _ingest_inputs(spark, data_dir, new_run_dir(spark, "staged"))
+    catalogs = watch_lists.list_catalogs(requests, staged, size)
+    # Sorted, so that reading one list skips the others.
+    catalogs = SnapshotTable(spark, f"{root}/catalogs", catalogs.schema).replace(catalogs.sortWithinPartitions("list_name"))
+    found = watch_lists.list_reports(catalogs, _t(spark, data_dir, "genres"))
+    return SnapshotTable(spark, f"{root}/report", found.schema).replace(found)
+
+
 # --------------------------------------------------------------- streaming
 
 

@@ -23,6 +23,7 @@ ODD_CHECKED = [
     "avg_rating_by_genre", "releases_per_year", "search_hits", "rating_hits",
     "reject_invalid_responses", "upsert_movies", "enrich_by_title", "backfill_catalog",
     "load_title_list", "title_file_audit", "failed_lookups_to_retry",
+    "report_per_watch_list", "genre_popularity_by_week", "genre_keywords",
 ]
 
 
