@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.json import genre_ids_from_json, genre_ids_to_json
 from reelhouse.functions import numbers
-from reelhouse.operators import analytics, audits, history, keywords, matching, merge, responses, titles, trends
+from reelhouse.operators import analytics, audits, history, keywords, matching, merge, responses, title_search, titles, trends
 from reelhouse.plans import figures, ingest, report, watch_lists
 from reelhouse.schemas import CATALOG_COLUMNS, RATING_BODY_SCHEMA
 from reelhouse.sources import title_files
@@ -370,6 +370,11 @@ def popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.popularity_history(_t(spark, data_dir, "search_responses"))
 
 
+def find_titles_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested title's closest movies, found despite typing errors."""
+    return title_search.find_titles_in_catalog(_t(spark, data_dir, "title_requests"), _t(spark, data_dir, "movies"))
+
+
 def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each genre's overviews apart."""
     return keywords.genre_keywords(_t(spark, data_dir, "movies"), _t(spark, data_dir, "genres"))
