@@ -15,20 +15,39 @@ LICENSE_NAMES = [
     ("apache", "apache license"),
     ("gpl", "general public license"),
 ]
+# The parts of a Creative Commons license, and the combinations that exist.
+CREATIVE_COMMONS_PARTS = {"by": "attribution", "nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
+CREATIVE_COMMONS = ["by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"]
+# Short identifiers in source files, as words.
+IDENTIFIERS = [
+    ("agpl", "agpl 3 0"), ("apache", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("bsl", "bsl 1 0"), ("cc0", "cc0 1 0"),
+    ("epl", "epl 2 0"), ("gpl", "gpl 2 0"), ("gpl", "gpl 3 0"), ("isc", "isc"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"), ("mit", "mit"),
+    ("mpl", "mpl 2 0"), ("unlicense", "unlicense"), ("zlib", "zlib"),
+]
 LICENSE_NOTICES = [
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa"),
     ("lgpl", "gnu lesser general public license"),
     ("agpl", "gnu affero general public license"),
     ("mpl", "mozilla public license"),
+    ("epl", "eclipse public license"),
+    ("bsl", "boost software license"),
+    ("cc0", "creative commons zero"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
     ("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    *[(f"cc-{x}", f"licensed under cc {x.replace('-', ' ')}") for x in CREATIVE_COMMONS],
+    *[(f"cc-{x}", f"creative commons {' '.join(CREATIVE_COMMONS_PARTS[part] for part in x.split('-'))}") for x in CREATIVE_COMMONS],
+    *[(f"cc-{x}", f"spdx license identifier cc {x.replace('-', ' ')}") for x in CREATIVE_COMMONS],
+    *[(label, f"spdx license identifier {words}") for label, words in IDENTIFIERS],
 ]
 GRAM_WORDS = 2
-# A notice counts from this share of its grams on; names need all of them.
+# A notice counts from this share of its grams on. Names and notices of fewer grams than SHORT_NOTICE need all of them.
 NOTICE_SHARE = 0.8
+SHORT_NOTICE = 10
 # Words added to or missing from a notice move its later grams to a neighbouring diagonal.
 DIAGONAL_GAP = 2
 
@@ -62,7 +81,9 @@ def find_licenses(
     Every word gram of every text is joined to the places where it stands in a
     template. Grams of one notice share the difference between the two places,
     its diagonal; votes are summed by diagonal, neighbouring diagonals are
-    merged, and spans with enough of the template are kept.
+    merged, and spans with enough of the template are kept. A notice inside a
+    longer one isn't a span of its own: "CC BY-NC-SA" is no "CC BY-NC". Very long
+    texts are spread over tasks by their words, and only their spans come together.
     """
     spark = documents.sparkSession
     # The templates are the few listed above, so their grams always fit into a broadcast.
@@ -95,12 +116,17 @@ def find_licenses(
     )
     score = F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))
     long_enough = F.col("high") - F.col("low") < 2 * F.col("n_grams")
-    kept = F.when(F.col("exact"), score == 1).otherwise((score >= NOTICE_SHARE) & long_enough)
-    span = F.struct(
-        (F.col("low") - 1).alias("start"), (F.col("high") - 1 + GRAM_WORDS).alias("end"),
-        "label", "exact", score.alias("score"),
-    )
-    return merged.groupBy("row").agg(
+    least = F.when(F.col("exact") | (F.col("n_grams") < SHORT_NOTICE), 1.0).otherwise(NOTICE_SHARE)
+    kept = (score >= least) & (F.col("exact") | long_enough)
+    spans = merged.where(F.col("template").isNull() | kept).withColumns({
+        "start": F.col("low") - 1, "end": F.col("high") - 1 + GRAM_WORDS, "score": score, "notice": F.col("template").isNotNull() & ~F.col("exact"),
+    })
+    # The notice that reaches furthest among those that begin no later; of equal reach, the longest.
+    reach = F.struct("end", -F.col("start"))
+    before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.col("notice") & F.coalesce(F.max(F.when(F.col("notice"), reach)).over(before) > reach, F.lit(False))
+    span = F.struct("start", "end", "label", "exact", "score")
+    return spans.withColumn("inside", inside).groupBy("row").agg(
         F.first("key").alias("key"), F.first("n_words").alias("n_words"),
-        F.sort_array(F.collect_list(F.when(F.col("template").isNotNull() & kept, span))).alias("found"),
+        F.sort_array(F.collect_list(F.when(F.col("template").isNotNull() & ~F.col("inside"), span))).alias("found"),
     ).drop("row")
