@@ -8,8 +8,8 @@ import unicodedata
 from array import array
 
 END_OF_TEXT = 1
-# About 150 MB in each Python worker. Further words are encoded each time they occur.
-CACHED_WORDS = 800_000
+# About 130 MB in each Python worker. Further words are encoded each time they occur.
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
 MARKS = ".,;:!?"
 
@@ -52,6 +52,7 @@ class WordEncoder:
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         known = self.known
         new = set(words).difference(known)
+        marked: list[str] = []
         if new:
             # A word and the mark after it are separate to the tokenizer, so only the word is encoded.
             marked = [w for w in new if w[-1] in MARKS and stays_letters(w[:-1])]
@@ -59,8 +60,10 @@ class WordEncoder:
             plain = [w for w in new.difference(marked) if w not in known]
             found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
             known.update((w, array("I", x.ids).tobytes()) for w, x in zip(plain, found, strict=True))
-            known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
+            known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)  # for this text only, as they are soon made
         ids = b"".join(map(known.__getitem__, words)) + self.end
+        for w in marked:
+            del known[w]
         full = len(known) > CACHED_WORDS
         for w in new:
             if full or len(w) > LONGEST_CACHED:
