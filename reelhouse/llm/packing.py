@@ -38,7 +38,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", size:
                     part = ids[at : at + 4 * size]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
                 held += len(ids)
-                if held > 2 << 20:
+                if held > 8 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                     rows, held = [], 0
             if rows:
