@@ -86,7 +86,8 @@ def find_titles_in_catalog(title_requests: DataFrame, movies: DataFrame) -> Data
     held = titles.select("title", F.explode(F.array_distinct(F.concat(F.coalesce(short, none), F.coalesce(long, none)))).alias("key"))
 
     distance = F.levenshtein("requested", "title", MOST_ERRORS)
-    close = wanted.join(held, "key").select("requested", "title").distinct().withColumn("distance", distance)
+    # A text has up to hundreds of keys, which the planner's sizes leave out. Without the hint it would broadcast them.
+    close = wanted.join(held.hint("merge"), "key").select("requested", "title").distinct().withColumn("distance", distance)
     close = close.where((F.col("distance") >= 0) & (F.col("distance") <= allowed_errors(length)))
     same = asked.join(titles, F.col("requested") == F.col("title")).select("requested", F.lit(0).alias("distance"), "ids")
     best = (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelhouse.operators import analytics, audits, responses, titles
+from reelhouse.operators import analytics, audits, responses, title_search, titles
 from reelhouse.sources.tables import read_table
 
 
@@ -52,3 +52,9 @@ def test_each_task_keeps_the_best_movies_before_the_shuffle(spark, small_dir):
     movies, genres = read_table(spark, small_dir, "movies"), read_table(spark, small_dir, "genres")
     text = plan(analytics.top_movies_by_genre(movies, genres))
     assert "WindowGroupLimit" in text.split("Exchange hashpartitioning(genre_name")[1].split("Exchange")[0]
+
+
+def test_keys_of_mistyped_titles_are_never_broadcast(spark, small_dir):
+    found = title_search.find_titles_in_catalog(read_table(spark, small_dir, "title_requests"), read_table(spark, small_dir, "movies"))
+    text = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [key" in text and "BroadcastHashJoin [key" not in text
