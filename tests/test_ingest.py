@@ -2,8 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import normalise, rows_of
 from reelhouse.plans import ingest
+from reelhouse.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from reelhouse.sources.snapshots import CatalogStore, write_new
 from reelhouse.sources.tables import read_table
 
@@ -228,3 +231,19 @@ def test_values_are_traced_to_the_batches_that_wrote_them(spark, small_dir, inpu
         assert row[2:4] == (source.release_date, source.overview)
         rating = ratings[r.rating_pos].imdb_id if r.rating_pos is not None else old[r.tmdb_id].imdb_id if r.search_pos is None else None
         assert row[8] == rating
+
+
+def test_thousands_of_batches_are_one_commit(spark, scratch):
+    """Made-up hits and ratings: 2,500 positions that each rate all 40 movies of one title, in batches of one."""
+    movies = spark.range(40).selectExpr("id AS tmdb_id", "'Twin' AS title")
+    for name in CATALOG_COLUMNS[2:]:
+        movies = movies.withColumn(name, F.lit(None).cast(CATALOG_SCHEMA[name].dataType))
+    found = spark.range(2500).selectExpr("id AS pos", "'found' AS outcome", "'Twin' AS title", "'tt1' AS imdb_id", "double(id) AS omdb_rating", "id AS omdb_vote_count")
+    store = ingest.open_store(spark, f"{scratch}/catalog", movies)
+    none = movies.where("false").selectExpr("0L AS pos", "'hit' AS outcome", "*")
+    catalog = ingest.ingest_all(store, ingest.Staged(none, found), 2500, 1)
+    assert store.latest().first_run == 1 and store.latest().run == store.run_log().count() == 2500
+    assert {(r.omdb_rating, r.omdb_vote_count) for r in catalog.collect()} == {(2499.0, 2499)}
+    # A rating is stored once, not for each movie that it counts for.
+    assert spark.read.parquet(f"{store.latest().changes[0]}/ratings").count() == 2500
+    assert store.history().count() == 40 * 2500
