@@ -1,7 +1,6 @@
 """Batch ingest: each batch against a plain replay, resume, and the catalog store."""
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from helpers import normalise, rows_of
