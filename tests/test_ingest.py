@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import normalise, rows_of
+from reelhouse.operators import history
 from reelhouse.plans import ingest
 from reelhouse.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from reelhouse.sources.snapshots import CatalogStore, write_new
@@ -246,3 +247,19 @@ def test_thousands_of_batches_are_one_commit(spark, scratch):
     # A rating is stored once, not for each movie that it counts for.
     assert spark.read.parquet(f"{store.latest().changes[0]}/ratings").count() == 2500
     assert store.history().count() == 40 * 2500
+
+
+def test_changes_get_rows_of_their_own_only_at_the_end(spark, scratch, inputs, monkeypatch):
+    """A title's changes may far outnumber its movies and ratings, so they are joined in blocks, here of two ratings."""
+    requests, staged, movies, total = inputs
+    monkeypatch.setattr(history, "RATINGS_PER_BLOCK", 2)
+    store = ingest.open_store(spark, f"{scratch}/catalog", movies)
+    ingest.ingest_all(store, staged, total, 1)
+    expected = snapshots(inputs, ranges(total, 1), movies)
+    found = store.history()
+    assert sorted((r.snapshot, normalise((r.tmdb_id, *r[3:]))) for r in found.collect()) == sorted(
+        (run, row) for run, (before, after) in enumerate(zip(expected, expected[1:], strict=False), 1)
+        for key, row in after.items() if before.get(key) != row
+    )
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
