@@ -75,6 +75,20 @@ def test_a_json_file_of_titles_becomes_a_catalog(spark, scratch):
     assert sorted((m.tmdb_id, m.title, m.omdb_rating) for m in movies.collect()) == [(1, "Alpha", 7.5), (2, "Beta", None)]
 
 
+def test_a_title_file_is_read_once(spark, scratch):
+    """Made-up answers from a source that replaces the file before it answers: the job has read it by then."""
+    path = Path(scratch, "titles.json")
+    path.write_text('["Alpha", "Beta"]')
+
+    def search(titles):
+        path.write_text('["Gamma"]')
+        body = F.to_json(F.struct(F.array(F.struct(F.crc32("query_title").alias("id"), F.col("query_title").alias("title"))).alias("results")))
+        return titles.selectExpr("query_title", "1 AS attempt", "now() AS fetched_at", "200 AS status").select("*", body.alias("body"), F.lit(None).cast("string").alias("error"))
+
+    movies = jobs.catalog_from_title_file(spark, str(path), search, live(lambda title: (200, '{"Response": "False"}'), 2), f"{scratch}/store")
+    assert sorted(m.title for m in movies.collect()) == ["Alpha", "Beta"]
+
+
 def test_a_file_that_is_no_title_list_fails(spark, scratch):
     Path(scratch, "titles.json").write_text('{"titles": []}')
     with pytest.raises(Exception, match="not a JSON array of titles"):
