@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import limit_batches, written
+from reelhouse.llm.common import if_small, limit_batches, written
 from reelhouse.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
@@ -110,6 +110,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
 
     Only row numbers and lengths are packed, in groups drawn by hash, so each
     group has the same mix of lengths and is as full as one over all pieces.
+    The places found are sent to the pieces, unless there are very many, so
+    that ids aren't shuffled.
     """
     pieces = written(pieces.withColumn("_piece_row", F.monotonically_increasing_id()), "packing")
     groups = max(1, math.ceil(pieces.count() / group_pieces))
@@ -122,4 +124,4 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
         pieces.select("_piece_row", F.col("length").cast("long"), F.pmod(F.xxhash64("_piece_row"), F.lit(groups)).alias("group"))
         .groupBy("group").applyInPandas(place, "_piece_row long, sequence_id long, offset long")
     )
-    return pieces.join(places, "_piece_row").drop("_piece_row")
+    return pieces.join(if_small(written(places, "packing")), "_piece_row").drop("_piece_row")
