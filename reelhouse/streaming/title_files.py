@@ -15,10 +15,10 @@ turns up after later ones were applied is applied last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.plans.ingest import Staged, apply_batches
+from reelhouse.plans.ingest import BATCHES_PER_COMMIT, Staged, apply_batches
 from reelhouse.schemas import TITLE_LISTS_SCHEMA
 from reelhouse.sources.snapshots import CatalogStore, path_exists, write_new
 from reelhouse.sources.title_files import with_parsed_titles
@@ -36,19 +36,33 @@ def read_title_file_stream(
 
 
 LANDED = "file_id long, arrived_at timestamp, first_pos long, n long"
-# Files that are applied together: one small row for each passes through the driver.
-FILES_AT_ONCE = 1000
+
+
+def numbered(files: DataFrame, first: int) -> DataFrame:
+    """``files``, a written table with a ``row`` from ``monotonically_increasing_id``, as batches numbered from ``first`` on in that order."""
+    part, at = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n_files")).select(  # a row per task that wrote
+        "part", F.coalesce(F.sum("n_files").over(before), F.lit(0)).alias("before")
+    )
+    return files.withColumn("part", part).join(parts, "part").select(
+        (F.col("before") + at + first).alias("run"), F.col("first_pos").alias("start"), (F.col("first_pos") + F.col("n")).alias("end"), "file_id"
+    )
 
 
 def apply_landed(store: CatalogStore, staged: Staged, landed: DataFrame) -> None:
-    """Apply all ``landed`` files (file_id, arrived_at, first_pos, n) that the store's log doesn't name, in arrival order."""
-    files = landed.dropDuplicates(["file_id"])
-    while True:
-        done = store.run_log().select("file_id").where("file_id IS NOT NULL")
-        group = files.join(done, "file_id", "left_anti").orderBy("arrived_at", "file_id").limit(FILES_AT_ONCE).collect()
-        if not group:
-            return
-        apply_batches(store, staged, [{"start": r.first_pos, "end": r.first_pos + r.n, "file_id": r.file_id} for r in group])
+    """Apply all ``landed`` files (file_id, arrived_at, first_pos, n) that the store's log doesn't name, in arrival order.
+
+    Each commit reads the ids of the whole catalog, so up to ``BATCHES_PER_COMMIT`` files are committed together.
+    """
+    done = store.run_log().select("file_id").where("file_id IS NOT NULL")
+    waiting = landed.dropDuplicates(["file_id"]).join(done, "file_id", "left_anti").orderBy("arrived_at", "file_id")
+    path = write_new(waiting.select("file_id", "first_pos", "n", F.monotonically_increasing_id().alias("row")), f"{store.root}/waiting", "files")
+    files = store.spark.read.schema("file_id long, first_pos long, n long, row long").parquet(path)
+    start = store.latest().run
+    batches, last = numbered(files, start + 1), start + files.count()
+    while (run := store.latest().run) < last:
+        apply_batches(store, staged, batches.where(F.col("run").between(run + 1, run + BATCHES_PER_COMMIT)))
 
 
 def ingest_title_files(

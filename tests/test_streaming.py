@@ -4,10 +4,13 @@ import os
 import shutil
 
 from helpers import rows_of
+from pyspark.sql import functions as F
+
 from reelhouse.plans import ingest, jobs
+from reelhouse.sources.snapshots import list_names
 from reelhouse.sources.tables import read_table
 from reelhouse.streaming.responses import land_responses, stream_rating_updates, stream_search_upserts
-from reelhouse.streaming.title_files import ingest_title_files
+from reelhouse.streaming.title_files import apply_landed, ingest_title_files
 
 
 def split_table(spark, src_dir, table, dest, parts):
@@ -80,6 +83,22 @@ def test_title_stream_restart_equals_one_run(spark, small_dir, scratch):
     assert rows_of(replay) == rows_of(whole)
 
 
+def test_thousands_of_title_files_are_committed_together_in_arrival_order(spark, small_dir, scratch):
+    """Files made up for the test: one position each, the last position first, and some delivered twice."""
+    n = 2500
+    staged = ingest.stage_lookups(None, read_table(spark, small_dir, "search_responses"), read_table(spark, small_dir, "rating_responses"))
+    store = ingest.open_store(spark, f"{scratch}/c", read_table(spark, small_dir, "movies"))
+    at = F.timestamp_seconds(F.lit(10**9) - F.floor(F.col("id") / 2))
+    files = spark.range(n).select(F.col("id").alias("file_id"), at.alias("arrived_at"), F.col("id").alias("first_pos"), F.lit(1).cast("long").alias("n"))
+    apply_landed(store, staged, files.union(files.where("file_id < 9")).repartition(7))
+    assert len(list_names(spark, store.log_dir)) == 2  # the catalog it began with and one commit
+    found = [(r.run, r.file_id, r.start, r.end) for r in store.run_log().orderBy("run").collect()]
+    order = sorted(range(n), key=lambda i: (-(i // 2), i))
+    assert found == [(run, i, i, i + 1) for run, i in enumerate(order, 1)]
+    apply_landed(store, staged, files)
+    assert len(list_names(spark, store.log_dir)) == 2
+
+
 def test_streams_read_folders_of_part_files_like_single_files(spark, small_dir, scratch):
     for table in ("search_responses", "rating_responses", "title_lists", "movies"):
         read_table(spark, small_dir, table).repartition(3).write.parquet(f"{scratch}/data/{table}.parquet")
